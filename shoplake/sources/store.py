@@ -1,0 +1,163 @@
+"""Parquet tables whose replacement only takes effect after a successful write.
+
+Spark cannot overwrite a table it is reading, and a failed overwrite loses the
+old data.  Here every write goes to a new folder and becomes visible only when
+a row naming it is appended to the store's commit log, after the write has
+finished.  A failed or interrupted write leaves an unreferenced folder and the
+previous version stays the one readers see.  Folders of earlier versions are
+kept; pruning them is a retention decision for the operator of the store.
+
+Two kinds of commit exist:
+
+- ``replace``: the table becomes exactly the new folder;
+- ``append``: a named segment is added to the table's current contents.  A
+  segment is appended at most once per replacement, so re-running an append
+  after a stop adds nothing twice.
+
+The log is a small Parquet table of one row per commit; only it is read on
+the driver, never the data.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG = "_commits"
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("segment", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("seq", T.StringType()),
+    ]
+)
+
+REPLACE = "replace"
+APPEND = "append"
+
+
+def _new_version() -> str:
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+class TableStore:
+    """Tables under ``root``, each a chain of committed Parquet folders."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- log -------------------------------------------------------------
+
+    def _log(self) -> list:
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG}").collect()
+        except Exception as err:  # no commit yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        return sorted(rows, key=lambda r: r["seq"])
+
+    def _commit(self, entries: list[tuple[str, str, str, str | None]]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(t, m, s, p, now, _new_version()) for t, m, s, p in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/{LOG}"
+        )
+
+    def _current(self, table: str, log: list | None = None) -> list:
+        """Commits making up the table now: its last replace and later appends."""
+        entries = [r for r in (log if log is not None else self._log()) if r["table"] == table]
+        replaced = [i for i, r in enumerate(entries) if r["mode"] == REPLACE]
+        return entries[replaced[-1]:] if replaced else entries
+
+    # -- reading ---------------------------------------------------------
+
+    def exists(self, table: str) -> bool:
+        return bool(self._current(table))
+
+    def segments(self, table: str) -> set[str]:
+        """Segment names appended to the table since its last replacement."""
+        return {r["segment"] for r in self._current(table) if r["mode"] == APPEND}
+
+    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table's committed contents; an empty frame of ``schema`` if none."""
+        paths = [r["path"] for r in self._current(table) if r["path"]]
+        if not paths:
+            if schema is None:
+                raise KeyError(f"table {table!r} has no committed data")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+    # -- writing ---------------------------------------------------------
+
+    def _folder(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/{version}"
+
+    def replace(self, df: DataFrame, table: str) -> DataFrame:
+        """Write ``df`` as the table's new contents; return the written table."""
+        path = self._folder(table, _new_version())
+        df.write.mode("errorifexists").parquet(path)
+        self._commit([(table, REPLACE, None, path)])
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def replace_partitions(self, df: DataFrame, column: str, rows: dict[str, int], prefix: str) -> None:
+        """Write several tables in one job: ``df`` split by ``column``.
+
+        ``rows`` maps each table name (a value of ``column``) to its number of
+        rows; each becomes the new contents of the table of that name, a table
+        of no rows committed empty.  All are committed together after the write.
+        """
+        if not rows:
+            return
+        folder = self._folder(prefix, _new_version())
+        df.where(F.col(column).isin(list(rows))).write.mode("errorifexists").partitionBy(
+            column
+        ).parquet(folder)
+        self._commit(
+            [(t, REPLACE, None, f"{folder}/{column}={t}" if n > 0 else None) for t, n in rows.items()]
+        )
+
+    def append(self, df: DataFrame, table: str, segment: str) -> bool:
+        """Append ``df`` to the table as ``segment`` unless that segment is there.
+
+        Returns True when rows were appended, False when the segment was already
+        committed (a rerun after a stop).
+        """
+        if segment in self.segments(table):
+            return False
+        path = self._folder(table, f"{segment}-{_new_version()}")
+        df.write.mode("errorifexists").parquet(path)
+        self._commit([(table, APPEND, segment, path)])
+        return True
+
+    def append_partitions(self, df: DataFrame, column: str, table: str, rows: dict[str, int]) -> list[str]:
+        """Append each value of ``column`` named in ``rows`` as its own segment, in one job.
+
+        ``rows`` maps segment names to their row counts.  Segments already
+        committed are skipped; returns the segments appended.
+        """
+        done = self.segments(table)
+        new = {s: n for s, n in rows.items() if s not in done}
+        if not new:
+            return []
+        folder = self._folder(table, f"batch-{_new_version()}")
+        df.where(F.col(column).isin(list(new))).write.mode("errorifexists").partitionBy(
+            column
+        ).parquet(folder)
+        self._commit(
+            [(table, APPEND, s, f"{folder}/{column}={s}" if n > 0 else None) for s, n in new.items()]
+        )
+        return list(new)
