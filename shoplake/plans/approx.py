@@ -1,46 +1,56 @@
 """Cheap estimates for very large volumes: distinct counts, quartiles, top products.
 
-Distinct counts use HyperLogLog++ sketches and quartiles a quantile sketch;
-both are merged map-side, so each task sends one small sketch per group
-instead of its rows, and the error bounds do not depend on the data volume.
+Distinct counts use HyperLogLog sketches (Apache DataSketches, built into
+Spark) and quartiles a quantile sketch.  Both are merged map-side, so each
+task sends one small sketch per group instead of its rows, and the error
+bounds do not depend on the data volume.  The HLL sketch keeps exact lists of
+hashed values while a group is small, so small days are counted exactly, and
+sketches of different days or months can be stored and merged later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.plans.reports import day_start, month_start, purchases_of
 from shoplake.plans.warehouse import cleaned, with_base
 from shoplake.schemas import VIEW
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps the
-# estimates well inside a 3% error at three standard deviations.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches, 2^14 buckets: a relative standard
+# error of about 0.8%, so a 3% bound holds at more than three standard errors.
+HLL_LG_K = 14
 # Rank accuracy of the quantile sketch: a rank error of at most n / 10 000.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(column) -> Column:
+    """Estimated number of distinct non-NULL values, as a double (0 when none)."""
+    sketch = F.hll_sketch_agg(column, HLL_LG_K)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
 def approx_daily_buyers_of(events: DataFrame) -> DataFrame:
     return (
         purchases_of(events)
         .where(F.col("event_time").isNotNull())
         .groupBy(day_start().alias("date"))
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("customers_est"))
+        .agg(distinct_estimate(F.col("user_id")).alias("customers_est"))
     )
 
 
 def approx_monthly_sessions_of(events: DataFrame) -> DataFrame:
+    # A session id is a canonical UUID, so "user|session" names a pair uniquely.
     session = F.when(
         F.col("user_id").isNotNull() & F.col("user_session").isNotNull(),
-        F.struct("user_id", "user_session"),
+        F.concat_ws("|", F.col("user_id").cast("string"), F.col("user_session")),
     )
     return (
         events.where(F.col("event_time").isNotNull())
         .groupBy(month_start().alias("month"))
         .agg(
-            F.approx_count_distinct(session, DISTINCT_RSD).cast("double").alias("sessions_est"),
-            F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users_est"),
+            distinct_estimate(session).alias("sessions_est"),
+            distinct_estimate(F.col("user_id")).alias("users_est"),
         )
     )
 

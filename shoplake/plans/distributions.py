@@ -35,7 +35,8 @@ def summary_of(values: DataFrame, column: str) -> DataFrame:
         values.where(F.col(column).isNotNull())
         .agg(
             F.count(F.lit(1)).alias("count"),
-            F.avg(F.col(column)).cast("double").alias("mean"),
+            # An exact sum over the count: avg of a decimal would round to six places.
+            (F.sum(F.col(column)).cast("double") / F.count(F.lit(1))).alias("mean"),
             F.stddev_samp(x).alias("std"),
             F.min(x).alias("min"),
             F.max(x).alias("max"),

@@ -116,39 +116,33 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_history(
-    spark: SparkSession, folder: str, product_id: int = 1, event_type: str = "remove_from_cart"
+    spark: SparkSession,
+    folder: str,
+    product_id: int | None = None,
+    event_type: str = "remove_from_cart",
 ) -> DataFrame:
-    """All cleaned events of one type for one product, oldest first."""
-    rows = cleaned(spark, folder).where(
-        (F.col("product_id") == F.lit(product_id)) & (F.col("event_type") == F.lit(event_type))
-    )
-    return rows.orderBy(F.col("event_time").asc_nulls_last(), F.col("price").asc_nulls_last())
-
-
-def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts after each warehouse stage: merged, distinct, cleaned, enriched.
+    """All cleaned events of one type for one product, oldest first.
 
-    The four counts are one-row aggregates of plans that share their scans, so
-    the union moves four numbers, not rows.
+    Without ``product_id`` the product with the most cleaned events of that
+    type is inspected (ties to the smallest id); it is found by an ordered
+    limit, so only one row joins back.
     """
-    m = merged(spark, folder)
-    c = dedup.clean_events(m)
-    stages = [
-        ("merged", m),
-        ("distinct", dedup.drop_exact_duplicates(m)),
-        ("cleaned", c),
-        ("enriched", enrich.enrich_events(c, tables.catalog_rows(spark, folder))),
-    ]
-    counts = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(name).alias("stage"), "row_count"
+    rows = cleaned(spark, folder).where(F.col("event_type") == F.lit(event_type))
+    if product_id is None:
+        busiest = (
+            rows.where(F.col("product_id").isNotNull())
+            .groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .orderBy(F.desc("_n"), "product_id")
+            .limit(1)
+            .select("product_id")
         )
-        for name, df in stages
-    ]
-    out = counts[0]
-    for more in counts[1:]:
-        out = out.unionByName(more)
-    return out
+        rows = rows.join(F.broadcast(busiest), "product_id", "left_semi")
+    else:
+        rows = rows.where(F.col("product_id") == F.lit(product_id))
+    return rows.select(*EVENT_COLUMNS).orderBy(
+        F.col("event_time").asc_nulls_last(), F.col("price").asc_nulls_last()
+    )
 
 
 def named_counts(frames: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -324,8 +318,12 @@ HAVING count(DISTINCT category_id) > 1 OR count(DISTINCT category_code) > 1
 ENRICH_EVENTS_SQL = with_base("SELECT * FROM e")
 BUILD_WAREHOUSE_SQL = with_base(WAREHOUSE_CTE)
 PRODUCT_HISTORY_SQL = with_base(
-    "SELECT * FROM c WHERE product_id = 1 AND event_type = 'remove_from_cart'"
-    " ORDER BY event_time ASC NULLS LAST, price ASC NULLS LAST"
+    """
+SELECT * FROM c WHERE event_type = 'remove_from_cart' AND product_id = (
+  SELECT product_id FROM c WHERE event_type = 'remove_from_cart' AND product_id IS NOT NULL
+  GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT 1)
+ORDER BY event_time ASC NULLS LAST, price ASC NULLS LAST
+"""
 )
 STAGE_ROW_COUNTS_SQL = with_base(
     """

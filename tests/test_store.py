@@ -1,0 +1,44 @@
+"""Replacing and appending tables in the store."""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+
+from shoplake.sources.store import TableStore
+
+
+@pytest.fixture()
+def store(spark):
+    return TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_replace_then_append_once(spark, store):
+    store.replace(spark.createDataFrame([(1,), (2,)], "x int"), "t")
+    assert store.append(spark.createDataFrame([(3,)], "x int"), "t", "extra")
+    assert not store.append(spark.createDataFrame([(3,)], "x int"), "t", "extra")
+    assert sorted(r["x"] for r in store.read("t").collect()) == [1, 2, 3]
+    store.replace(spark.createDataFrame([(9,)], "x int"), "t")
+    assert [r["x"] for r in store.read("t").collect()] == [9]
+    assert store.segments("t") == set()
+
+
+def test_a_failed_write_keeps_the_old_table(spark, store):
+    store.replace(spark.createDataFrame([(1,)], "x int"), "t")
+    # Division by zero fails the write job under ANSI mode.
+    failing = spark.createDataFrame([(0,)], "x int").selectExpr("CAST(1 / x AS INT) AS x")
+    with pytest.raises(Exception):
+        store.replace(failing, "t")
+    assert [r["x"] for r in store.read("t").collect()] == [1]
+
+
+def test_partitioned_writes_commit_each_table(spark, store):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "name string, x int")
+    store.replace_partitions(df, "name", {"a": 2, "b": 1, "c": 0}, prefix="batch")
+    assert sorted(r["x"] for r in store.read("a").collect()) == [1, 2]
+    assert store.read("c", df.select("x").schema).count() == 0
+    added = store.append_partitions(df, "name", "all", {"a": 2, "b": 1})
+    assert sorted(added) == ["a", "b"]
+    assert store.append_partitions(df, "name", "all", {"a": 2, "b": 1}) == []
+    assert store.read("all").count() == 3
