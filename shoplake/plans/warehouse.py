@@ -145,6 +145,32 @@ def product_history(
     )
 
 
+def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts after each warehouse stage: merged, distinct, cleaned, enriched.
+
+    Each count is a one-row aggregate over plans that share their scans, so
+    the union moves four numbers, not rows.
+    """
+    m = merged(spark, folder)
+    c = dedup.clean_events(m)
+    stages = [
+        ("merged", m),
+        ("distinct", dedup.drop_exact_duplicates(m)),
+        ("cleaned", c),
+        ("enriched", enrich.enrich_events(c, tables.catalog_rows(spark, folder))),
+    ]
+    counts = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("stage"), "row_count"
+        )
+        for name, df in stages
+    ]
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def named_counts(frames: list[tuple[str, DataFrame]]) -> DataFrame:
     """One row with one bigint column per (name, frame): the frame's row count.
 
@@ -231,13 +257,13 @@ CLEANED_CTE = _cleaning_sql(
     "event_time ASC NULLS LAST, price ASC NULLS LAST",
 )
 
-CONSOLIDATED_SQL = """
+CONSOLIDATED_CTE = """
 SELECT product_id, max(category_id) AS category_id, max(category_code) AS category_code,
        max(brand) AS brand
 FROM catalog_rows GROUP BY product_id
 """
 
-LOADED_CATALOG_SQL = """
+LOADED_CATALOG_CTE = """
 SELECT * FROM catalog_rows WHERE source_file NOT IN (
   SELECT DISTINCT source_file FROM catalog_rows
   WHERE (product_id IS NOT NULL AND (product_id < 0 OR product_id > 9999999))
@@ -253,11 +279,11 @@ FROM c LEFT JOIN ({items}) i ON c.product_id = i.product_id
 """
 
 
-ENRICHED_CTE = _enriched_sql(CONSOLIDATED_SQL)
+ENRICHED_CTE = _enriched_sql(CONSOLIDATED_CTE)
 
 WAREHOUSE_CTE = _enriched_sql(
     "SELECT product_id, max(category_id) AS category_id, max(category_code) AS category_code,"
-    f" max(brand) AS brand FROM ({LOADED_CATALOG_SQL}) GROUP BY product_id"
+    f" max(brand) AS brand FROM ({LOADED_CATALOG_CTE}) GROUP BY product_id"
 )
 
 
@@ -307,7 +333,7 @@ FROM m a JOIN m b
 WHERE a.event_time < b.event_time AND b.event_time <= a.event_time + INTERVAL 1 SECOND
 """
 )
-CONSOLIDATE_CATALOG_SQL = CONSOLIDATED_SQL
+CONSOLIDATE_CATALOG_SQL = CONSOLIDATED_CTE
 CATALOGUE_CONFLICTS_SQL = """
 SELECT product_id, count(*) AS records, count(DISTINCT category_id) AS category_ids,
        count(DISTINCT category_code) AS category_codes, count(DISTINCT brand) AS brands

@@ -85,6 +85,10 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self._current(table))
 
+    def current_paths(self, table: str) -> list[str]:
+        """Folders holding the table's committed contents."""
+        return [r["path"] for r in self._current(table) if r["path"]]
+
     def segments(self, table: str) -> set[str]:
         """Segment names appended to the table since its last replacement."""
         return {r["segment"] for r in self._current(table) if r["mode"] == APPEND}
@@ -106,6 +110,23 @@ class TableStore:
     def _folder(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/{version}"
 
+    def stage(self, df: DataFrame, table: str, partition_by: str | None = None) -> str:
+        """Write ``df`` to a new folder of ``table`` without committing it; return the folder."""
+        path = self._folder(table, _new_version())
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return path
+
+    def commit(self, entries: list[tuple[str, str, str | None, str | None]]) -> None:
+        """Make staged folders visible, all in one log row group.
+
+        Each entry is ``(table, mode, segment, path)`` with mode ``replace`` or
+        ``append``; a None path commits an empty table or segment.
+        """
+        self._commit(entries)
+
     def replace(self, df: DataFrame, table: str) -> DataFrame:
         """Write ``df`` as the table's new contents; return the written table."""
         path = self._folder(table, _new_version())
