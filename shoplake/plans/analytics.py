@@ -15,6 +15,7 @@ from shoplake.operators.catalog import consolidate_items
 from shoplake.plans.reports import exact_sum, month_start, paid_purchases_of, purchases_of
 from shoplake.plans.warehouse import cleaned, enriched, merged, with_base
 from shoplake.schemas import CART, PURCHASE, REMOVE_FROM_CART, SUM_TYPE, VIEW
+from shoplake.session import materialize
 from shoplake.sources import tables
 
 _MICROS = 1_000_000
@@ -366,7 +367,8 @@ def co_purchased_pairs_of(events: DataFrame, top: int = 100, seed_products: int
     contribute, so each session only offers pairs among its first
     ``2 * top + 1`` products.
     """
-    baskets = (
+    # The baskets feed every step below, so they are computed once.
+    baskets = materialize(
         purchases_of(events)
         .where(_has_session() & F.col("product_id").isNotNull())
         .select("user_id", "user_session", "product_id")

@@ -15,11 +15,23 @@ from shoplake.functions.quantiles import _G, box_stats, exact_quantiles, outlier
 from shoplake.plans.reports import average_basket_of, purchases_of
 from shoplake.plans.warehouse import cleaned, enriched, with_base
 from shoplake.schemas import PURCHASE
+from shoplake.session import materialize
 
 PRICE_STATS = ["count", "mean", "std", "min", "q1", "median", "q3", "max"]
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 
 
+def purchase_rows(events: DataFrame) -> DataFrame:
+    """The purchases' columns the distributions need, computed once.
+
+    Price statistics, baskets and their box plots all read this copy rather
+    than repeating the cleaning for every branch.
+    """
+    return materialize(
+        purchases_of(events).select("event_type", "user_id", "user_session", "price")
+    )
+
+
 def _purchase_prices(events: DataFrame) -> DataFrame:
     return purchases_of(events).where(F.col("price").isNotNull()).select("price")
 
@@ -134,39 +146,39 @@ def brand_price_quartiles_of(enriched_events: DataFrame) -> DataFrame:
 
 def price_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of all cleaned purchase prices."""
-    return price_summary_of(cleaned(spark, folder))
+    return price_summary_of(purchase_rows(cleaned(spark, folder)))
 
 
 def price_box(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of purchase prices."""
-    return price_box_of(cleaned(spark, folder))
+    return price_box_of(purchase_rows(cleaned(spark, folder)))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase prices beyond the fences, with their number of occurrences."""
-    return price_outliers_of(cleaned(spark, folder))
+    return price_outliers_of(purchase_rows(cleaned(spark, folder)))
 
 
 def price_box_no_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The same box and whiskers as ``price_box``; outliers are only hidden."""
-    return price_box_of(cleaned(spark, folder)).select(
+    return price_box_of(purchase_rows(cleaned(spark, folder))).select(
         "q1", "median", "q3", "whisker_low", "whisker_high"
     )
 
 
 def basket_box(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of the average basket per shopper."""
-    return basket_box_of(cleaned(spark, folder))
+    return basket_box_of(purchase_rows(cleaned(spark, folder)))
 
 
 def basket_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Shoppers whose average basket lies beyond the basket fences."""
-    return basket_outliers_of(cleaned(spark, folder))
+    return basket_outliers_of(purchase_rows(cleaned(spark, folder)))
 
 
 def purchase_price_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whole distribution job as one long table."""
-    return purchase_price_report_of(cleaned(spark, folder))
+    return purchase_price_report_of(purchase_rows(cleaned(spark, folder)))
 
 
 def brand_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:

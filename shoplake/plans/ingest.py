@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.operators import catalog as cat
-from shoplake.operators import dedup, enrich
+from shoplake.operators import conform, dedup, enrich
 from shoplake.plans import warehouse as wh
 from shoplake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from shoplake.session import shared_folder
-from shoplake.sources import landing, tables
+from shoplake.sources import csv_files, landing, tables
 from shoplake.sources.store import TableStore
 
 MERGED = "merged"
@@ -97,8 +97,8 @@ def load_event_file(spark: SparkSession, folder: str, file_name: str | None = No
     return typed.where(F.col("file_name") == F.lit(file_name)).select(*EVENT_COLUMNS)
 
 
-def _landing_verdicts(spark: SparkSession, folder: str):
-    lines, typed = _typed(spark, folder)
+def _verdicts_of(lines: DataFrame):
+    typed = landing.typed_fields(landing.landing_fields(lines))
     verdicts = landing.file_verdicts(lines, typed)
     return typed, verdicts, verdicts.collect()
 
@@ -120,9 +120,15 @@ def ingest_event_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, folder: str):
-    """Load the landing files; return (typed lines, verdicts, verdict rows, written verdicts)."""
-    store = store_for(spark, folder)
-    typed, verdicts, rows = _landing_verdicts(spark, folder)
+    return ingest_lines(spark, tables.event_files(spark, folder), store_for(spark, folder))
+
+
+def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore):
+    """Load files given as ``file_name, line_no, line`` rows into ``store``.
+
+    Returns (typed lines, verdicts, verdict rows, written verdicts).
+    """
+    typed, verdicts, rows = _verdicts_of(lines)
     loaded_before = {
         r["source_table"]
         for r in store.read(LANDING_VERDICTS, VERDICT_SCHEMA).where(F.col("status") == "loaded").collect()
@@ -139,6 +145,28 @@ def _ingest(spark: SparkSession, folder: str):
     return typed, verdicts, rows, written
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Load every ``*.csv`` file directly inside ``folder`` as its own monthly table.
+
+    The same all-or-nothing load as for landing files, reading the files from
+    disk; returns the per-file verdicts, which are also written to ``store``.
+    """
+    return ingest_lines(spark, csv_files.scan_csv_folder(spark, folder), store)[3]
+
+
+def scan_stored_months(spark: SparkSession, folder: str, prefix: str = "data_20") -> DataFrame:
+    """Every stored table whose name starts with the literal ``prefix``, unioned.
+
+    Tables are taken in name order and conformed to the standard event types
+    before the union; repeats stay.
+    """
+    store = store_for(spark, folder)
+    names = store.tables(prefix)
+    if not names:
+        raise ValueError(f"no stored table starts with {prefix!r}")
+    return conform.union_months([store.read(n, EVENT_SCHEMA) for n in names])
+
+
 def read_landing_table(spark: SparkSession, folder: str, source_table: str) -> DataFrame:
     """The loaded table of one landing file (empty when the file never loaded)."""
     return store_for(spark, folder).read(source_table, EVENT_SCHEMA)

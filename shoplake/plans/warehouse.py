@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import catalog as cat
 from shoplake.operators import conform, dedup, enrich
 from shoplake.schemas import EVENT_COLUMNS
+from shoplake.session import materialize
 from shoplake.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -148,11 +149,11 @@ def product_history(
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts after each warehouse stage: merged, distinct, cleaned, enriched.
 
-    Each count is a one-row aggregate over plans that share their scans, so
-    the union moves four numbers, not rows.
+    The cleaned table is computed once and read by both of its counts; each
+    count is a one-row aggregate, so the union moves four numbers, not rows.
     """
     m = merged(spark, folder)
-    c = dedup.clean_events(m)
+    c = materialize(dedup.clean_events(m))
     stages = [
         ("merged", m),
         ("distinct", dedup.drop_exact_duplicates(m)),
@@ -190,9 +191,12 @@ def named_counts(frames: list[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse's own checks, one row each: counts, leftover duplicates, join."""
+    """The warehouse's own checks, one row each: counts, leftover duplicates, join.
+
+    The cleaned table feeds four checks, so it is computed once.
+    """
     m = merged(spark, folder)
-    c = dedup.clean_events(m)
+    c = materialize(dedup.clean_events(m))
     w = enrich.enrich_events(c, catalogue(spark, folder))
 
     counts = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Days and months are calendar periods in UTC.
 TIME_ZONE = "UTC"
@@ -38,3 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
     return folder.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds many branches of a job: every
+    branch then reads the written copy instead of recomputing its lineage, and
+    the copy survives the loss of the executors that computed it.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -82,6 +82,12 @@ class TableStore:
 
     # -- reading ---------------------------------------------------------
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the tables with committed contents that start with the literal ``prefix``."""
+        log = self._log()
+        names = sorted({r["table"] for r in log if r["table"].startswith(prefix)})
+        return [n for n in names if self._current(n, log)]
+
     def exists(self, table: str) -> bool:
         return bool(self._current(table))
 
@@ -134,6 +140,14 @@ class TableStore:
         self._commit([(table, REPLACE, None, path)])
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def rewrite(self, table: str, transform) -> DataFrame:
+        """Replace a table with ``transform`` of its own contents.
+
+        The new contents are written to a new folder while the old ones are
+        still read, and only then committed.
+        """
+        return self.replace(transform(self.read(table)), table)
+
     def replace_partitions(self, df: DataFrame, column: str, rows: dict[str, int], prefix: str) -> None:
         """Write several tables in one job: ``df`` split by ``column``.
 

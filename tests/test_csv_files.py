@@ -1,0 +1,76 @@
+"""CSV files in a folder read back exactly as the landing table, and loaded strictly."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from shoplake.plans import ingest
+from shoplake.sources import csv_files, landing, tables
+from shoplake.sources.store import TableStore
+
+
+@pytest.fixture(scope="module")
+def landing_folder(spark, data_root):
+    """The landing table of the smallest data set written out as real files."""
+    folder = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = tables.event_files(spark, folder).orderBy("file_name", "line_no").collect()
+    files: dict[str, list[str]] = {}
+    for r in rows:
+        files.setdefault(r["file_name"], []).append(r["line"])
+    for name, lines in files.items():
+        with open(os.path.join(out, name), "w", encoding="utf-8", newline="\n") as handle:
+            handle.write("\n".join(lines) + "\n")
+    # A .csv file in a subfolder must not be read.
+    os.makedirs(os.path.join(out, "nested"))
+    with open(os.path.join(out, "nested", "other.csv"), "w") as handle:
+        handle.write("h\nx\n")
+    return folder, out
+
+
+def _rows(df, cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def test_scan_round_trips_the_landing_lines(spark, landing_folder):
+    folder, files = landing_folder
+    scanned = csv_files.scan_csv_folder(spark, files)
+    expected = landing.csv_files(tables.event_files(spark, folder))
+    cols = ["file_name", "line_no", "line"]
+    got, want = _rows(scanned, cols), _rows(expected, cols)
+    # Data lines come back exactly; the text reader drops a header's byte-order mark.
+    assert [r for r in got if r[1] > 1] == [r for r in want if r[1] > 1]
+    assert [(f, n, line) for f, n, line in got if n == 1] == [
+        (f, n, line.lstrip("\ufeff")) for f, n, line in want if n == 1
+    ]
+
+
+def test_folder_ingest_matches_landing_ingest(spark, landing_folder):
+    folder, files = landing_folder
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    got = ingest.ingest_csv_folder(spark, files, store)
+    want = ingest.ingest_event_files(spark, folder)
+    cols = ["source_table", "rows_loaded", "rows_invalid", "status"]
+    assert _rows(got, cols) == _rows(want, cols)
+    loaded = [r["source_table"] for r in got.collect() if r["status"] == "loaded" and r["rows_loaded"] > 0]
+    name = loaded[0]
+    from_file = csv_files.read_events_csv(spark, os.path.join(files, name + ".csv"))
+    from_table = ingest.load_event_file(spark, folder, name + ".csv")
+    assert _rows(from_file, from_file.columns) == _rows(from_table, from_table.columns)
+
+
+def test_items_csv_is_all_or_nothing(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = os.path.join(out, "items_good.csv")
+    bad = os.path.join(out, "items_bad.csv")
+    with open(good, "w") as handle:
+        handle.write('product_id,category_id,category_code,brand\n1,99999999999999999999,a.b,"x,y"\n,,,\n')
+    with open(bad, "w") as handle:
+        handle.write("id,cat,code,brand\n1,2,a.b,ok\n10000000,2,a.b,too_big_id\n")
+    rows = csv_files.read_items_csv(spark, good).collect()
+    assert len(rows) == 2 and rows[0]["brand"] == "x,y" and str(rows[0]["category_id"]) == "99999999999999999999"
+    with pytest.raises(csv_files.RejectedCsv):
+        csv_files.read_items_csv(spark, bad)

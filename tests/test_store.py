@@ -42,3 +42,12 @@ def test_partitioned_writes_commit_each_table(spark, store):
     assert sorted(added) == ["a", "b"]
     assert store.append_partitions(df, "name", "all", {"a": 2, "b": 1}) == []
     assert store.read("all").count() == 3
+
+
+def test_listing_by_prefix_and_rewriting(spark, store):
+    store.replace(spark.createDataFrame([(1,)], "x int"), "data_2023_mar_0001")
+    store.replace(spark.createDataFrame([(2,)], "x int"), "data_2023_mar_0000")
+    store.replace(spark.createDataFrame([(3,)], "x int"), "dataX")
+    assert store.tables("data_20") == ["data_2023_mar_0000", "data_2023_mar_0001"]
+    store.rewrite("data_2023_mar_0000", lambda df: df.selectExpr("x * 10 AS x"))
+    assert [r["x"] for r in store.read("data_2023_mar_0000").collect()] == [20]
