@@ -14,8 +14,13 @@ groups are cut into fixed time buckets and the window runs per (group, bucket).
 The first row of a bucket still needs the last time of the group's previous
 non-empty bucket; a small per-bucket summary supplies it as a "marker" row that
 is placed in front of the bucket's rows.  The summary is aggregated map-side,
-so only one row per (group, bucket) crosses the network, and the event rows are
-shuffled once: the exact-copy step and the window share that one exchange.
+so only one row per (group, bucket) crosses the network.
+
+Copies.  A set of whole-row copies can also be huge.  Copies are removed by an
+aggregation that combines them on each task before its shuffle, and the
+window then moves distinct rows only.  Where copies must be kept (the gap
+audit, the pair audit) they are counted instead and multiplied out at the
+end, with very large counts cut into chunks spread over many tasks.
 """
 
 from __future__ import annotations
@@ -88,10 +93,9 @@ def _previous_time(
     combined = rows.withColumn(_MARKER, F.lit(False)).unionByName(
         markers, allowMissingColumns=True
     )
-    # One exchange serves the exact-copy step and the window: both need rows
-    # of one (key, bucket) together, and the key is a subset of the row.
-    combined = combined.repartition(*keys, _BUCKET)
     if distinct:
+        # Copies collapse on each task before the shuffle, so even a set of
+        # copies holding a large share of all rows never meets in one task.
         combined = combined.distinct()
 
     order = [F.col("event_time").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
@@ -99,6 +103,34 @@ def _previous_time(
     return combined.withColumn(_PREV, F.lag("event_time").over(in_bucket))
 
 
+# Rows repeated more often than this are first cut into chunks of this size,
+# and the chunks are spread over tasks before they are multiplied out.
+REPEAT_CHUNK = 100_000
+
+
+def repeat_rows(df: DataFrame, count: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row of ``df`` as many times as its ``count`` column says.
+
+    A row counted more than ``chunk`` times is cut into chunks first and the
+    chunk rows are spread round-robin, so no single task writes out a huge
+    multiplicity.  The ``count`` column is dropped.
+    """
+    n = F.col(count)
+    small = df.where(n <= chunk).withColumn("_one", F.explode(F.sequence(F.lit(1), n)))
+    sizes = F.transform(
+        F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk))),
+        lambda i: F.least(F.lit(chunk).cast("long"), n - i * chunk),
+    )
+    big = (
+        df.where(n > chunk)
+        .withColumn("_size", F.explode(sizes))
+        .repartition(df.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_one", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+        .drop("_size")
+    )
+    return small.unionByName(big).drop("_one", count)
+
+
 def _keep_rule(seconds: float) -> Column:
     gap_us = _micros("event_time") - _micros(_PREV)
     return F.col(_PREV).isNull() | (gap_us > F.lit(int(seconds * _MICROS)))
@@ -159,21 +191,28 @@ def event_gaps(
 ) -> DataFrame:
     """Every event with ``prev_time``, the previous time of its key, and ``gap_seconds``.
 
-    All rows are kept, copies included (a copy has gap 0).  The gap has
-    microsecond precision and is NULL when either time is NULL.
+    All rows are kept, copies included: the first copy of a row gets the
+    previous distinct row's time, and every further copy follows a copy of
+    itself, so its gap is 0.  The gap has microsecond precision and is NULL
+    when either time is NULL.  Copies are counted before the shuffle and
+    multiplied out at the end.
     """
+    counted = merged.select(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     ranked = _previous_time(
-        merged.select(*EVENT_COLUMNS),
+        counted,
         keys,
         [c for c in tiebreak if c not in keys],
         bucket_seconds,
         distinct=False,
         marker_within_seconds=None,
+    ).where(~F.col(_MARKER))
+    first = ranked.select(*EVENT_COLUMNS, F.col(_PREV).alias("prev_time"), F.lit(1).cast("long").alias("_n"))
+    others = ranked.where(F.col("_copies") > 1).select(
+        *EVENT_COLUMNS, F.col("event_time").alias("prev_time"), (F.col("_copies") - 1).alias("_n")
     )
-    gap = (_micros("event_time") - _micros(_PREV)) / F.lit(float(_MICROS))
-    return ranked.where(~F.col(_MARKER)).select(
-        *EVENT_COLUMNS, F.col(_PREV).alias("prev_time"), gap.cast("double").alias("gap_seconds")
-    )
+    rows = repeat_rows(first.unionByName(others), "_n")
+    gap = (_micros("event_time") - _micros("prev_time")) / F.lit(float(_MICROS))
+    return rows.select(*EVENT_COLUMNS, "prev_time", gap.cast("double").alias("gap_seconds"))
 
 
 def drop_exact_duplicates(events: DataFrame) -> DataFrame:
@@ -195,28 +234,35 @@ def near_duplicate_pairs(events: DataFrame, seconds: float = 1) -> DataFrame:
     user and session and ``a.t < b.t <= a.t + seconds``; one row per pair with
     a's time, type, product and user.
 
-    This is a band join: both sides carry a time bucket of width ``seconds``
-    and b is also offered to the bucket before its own, so the equi-join on
-    key and bucket only compares rows at most two buckets apart instead of
-    every pair of a group.
+    Rows are first counted per (key, time), so copies never meet pairwise; a
+    pair of times stands for ``count_a * count_b`` pairs of rows.  The join is
+    a band join: both sides carry a time bucket of width ``seconds`` and b is
+    also offered to the bucket before its own, so the equi-join on key and
+    bucket only compares times at most two buckets apart.
     """
     width_us = int(seconds * _MICROS)
     keys = ["event_type", "product_id", "user_id", "user_session"]
     present = F.col("event_time").isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    timed = events.select(*keys, "event_time").where(present)
+    times = events.where(present).groupBy(*keys, "event_time").agg(F.count(F.lit(1)).alias("_c"))
     bucket = F.floor(_micros("event_time") / F.lit(width_us))
-    a = timed.select(*keys, F.col("event_time").alias("a_time"), bucket.alias("_b"))
-    b = timed.select(
+    a = times.select(*keys, F.col("event_time").alias("a_time"), F.col("_c").alias("_ca"), bucket.alias("_b"))
+    b = times.select(
         *keys,
         F.col("event_time").alias("b_time"),
+        F.col("_c").alias("_cb"),
         F.explode(F.array(bucket, bucket - 1)).alias("_b"),
     )
     pairs = a.join(b, keys + ["_b"]).where(
         (F.col("a_time") < F.col("b_time"))
         & ((_micros("b_time") - _micros("a_time")) <= F.lit(width_us))
     )
-    return pairs.select(
-        F.col("a_time").alias("event_time"), "event_type", "product_id", "user_id"
+    counted = pairs.select(
+        F.col("a_time").alias("event_time"),
+        "event_type",
+        "product_id",
+        "user_id",
+        (F.col("_ca") * F.col("_cb")).alias("_n"),
     )
+    return repeat_rows(counted, "_n")

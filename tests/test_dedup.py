@@ -158,3 +158,22 @@ def test_near_pairs_follow_band(spark):
     pairs = sorted((r["event_time"] - at(0)).total_seconds() for r in dedup.near_duplicate_pairs(df).collect())
     # (0, .999), (0, 1.0), (.999, 1.0); 2.1 is more than a second after 1.0.
     assert pairs == [0.0, 0.0, 0.999]
+
+
+def test_repeat_rows_spreads_large_counts(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 250)], "k string, n long")
+    out = dedup.repeat_rows(df, "n", chunk=100)
+    assert out.columns == ["k"]
+    counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"a": 1, "b": 3, "c": 250}
+
+
+def test_pairs_multiply_copies_without_pairing_equal_times(spark):
+    rows = [(0, "view", 1, 1.0, 1, "A")] * 3 + [(0.5, "view", 1, 1.0, 1, "A")] * 2
+    df = events(spark, rows)
+    pairs = dedup.near_duplicate_pairs(df).collect()
+    assert len(pairs) == 6 and all(r["event_time"] == at(0) for r in pairs)
+    gaps = sorted(
+        (r["gap_seconds"] for r in dedup.event_gaps(df).collect()), key=lambda g: (g is None, g)
+    )
+    assert gaps == [0.0, 0.0, 0.0, 0.5, None]

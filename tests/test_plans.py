@@ -53,11 +53,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "GreaterThan(price" not in plan
 
 
-def test_cleaning_shuffles_event_rows_once(spark, data_root):
+def test_cleaning_combines_copies_before_shuffling(spark, data_root):
     plan = _plan(spark, data_root, "warehouse", "clean_events")
-    # One exchange by the cleaning key and bucket carries the rows; the others
-    # carry the per-bucket summary.
-    assert plan.count("REPARTITION_BY_COL") == 1
+    lines = plan.splitlines()
+    # The exchange of the exact-copy step hashes every column, the marker flag
+    # included; directly below it copies are already combined on each task.
+    at = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "_marker" in line)
+    assert "HashAggregate" in lines[at + 1]
 
 
 def test_top_k_limits_before_the_shuffle(spark, data_root):
