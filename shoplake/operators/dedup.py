@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.schemas import EVENT_COLUMNS
+from shoplake.session import materialize
 
 # Group key of the standard cleaning rule.
 SESSION_KEYS = ["user_id", "user_session", "event_type", "product_id"]
@@ -113,8 +114,10 @@ def repeat_rows(df: DataFrame, count: str, chunk: int = REPEAT_CHUNK) -> DataFra
 
     A row counted more than ``chunk`` times is cut into chunks first and the
     chunk rows are spread round-robin, so no single task writes out a huge
-    multiplicity.  The ``count`` column is dropped.
+    multiplicity.  The input is computed once (it feeds both kinds of rows).
+    The ``count`` column is dropped.
     """
+    df = materialize(df)
     n = F.col(count)
     small = df.where(n <= chunk).withColumn("_one", F.explode(F.sequence(F.lit(1), n)))
     sizes = F.transform(
@@ -206,11 +209,15 @@ def event_gaps(
         distinct=False,
         marker_within_seconds=None,
     ).where(~F.col(_MARKER))
-    first = ranked.select(*EVENT_COLUMNS, F.col(_PREV).alias("prev_time"), F.lit(1).cast("long").alias("_n"))
-    others = ranked.where(F.col("_copies") > 1).select(
-        *EVENT_COLUMNS, F.col("event_time").alias("prev_time"), (F.col("_copies") - 1).alias("_n")
+    # One pass: the first copy follows the previous distinct row, the others
+    # follow a copy of themselves.
+    first = F.struct(F.col(_PREV).alias("prev_time"), F.lit(1).cast("long").alias("_n"))
+    others = F.when(
+        F.col("_copies") > 1,
+        F.struct(F.col("event_time").alias("prev_time"), (F.col("_copies") - 1).alias("_n")),
     )
-    rows = repeat_rows(first.unionByName(others), "_n")
+    parts = F.filter(F.array(first, others), lambda x: x.isNotNull())
+    rows = repeat_rows(ranked.select(*EVENT_COLUMNS, F.inline(parts)), "_n")
     gap = (_micros("event_time") - _micros("prev_time")) / F.lit(float(_MICROS))
     return rows.select(*EVENT_COLUMNS, "prev_time", gap.cast("double").alias("gap_seconds"))
 

@@ -194,25 +194,30 @@ def product_price_changes_of(events: DataFrame, bucket_seconds: int = 3600) -> D
     changes, and between hours the first price of an hour is compared with the
     last price of the product's previous non-empty hour.
     """
-    rows = events.where(
-        F.col("product_id").isNotNull() & F.col("event_time").isNotNull() & F.col("price").isNotNull()
-    ).select(
-        "product_id",
-        "event_time",
-        "price",
-        F.floor(F.unix_micros("event_time") / F.lit(bucket_seconds * _MICROS)).alias("_b"),
+    # Both the ordered comparison and the distinct prices read this copy.
+    rows = materialize(
+        events.where(
+            F.col("product_id").isNotNull() & F.col("event_time").isNotNull() & F.col("price").isNotNull()
+        ).select(
+            "product_id",
+            "event_time",
+            "price",
+            F.floor(F.unix_micros("event_time") / F.lit(bucket_seconds * _MICROS)).alias("_b"),
+        )
     )
     in_bucket = Window.partitionBy("product_id", "_b").orderBy("event_time", "price")
     changed = F.coalesce((F.col("price") != F.lag("price").over(in_bucket)).cast("int"), F.lit(0))
-    order_key = F.struct("event_time", "price")
+    # The first and last rows of each hour, flagged in the same window pass.
+    is_first = F.lag(F.lit(1)).over(in_bucket).isNull()
+    is_last = F.lead(F.lit(1)).over(in_bucket).isNull()
     per_bucket = (
-        rows.withColumn("_chg", changed)
+        rows.select("*", changed.alias("_chg"), is_first.alias("_is_first"), is_last.alias("_is_last"))
         .groupBy("product_id", "_b")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("_chg").alias("_inner"),
-            F.min(order_key).getField("price").alias("_first"),
-            F.max(order_key).getField("price").alias("_last"),
+            F.max(F.when(F.col("_is_first"), F.col("price"))).alias("_first"),
+            F.max(F.when(F.col("_is_last"), F.col("price"))).alias("_last"),
             F.min("price").alias("_min"),
             F.max("price").alias("_max"),
         )

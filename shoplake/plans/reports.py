@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans.warehouse import cleaned, with_base
 from shoplake.schemas import CART, PURCHASE, REMOVE_FROM_CART, SUM_TYPE, VIEW
+from shoplake.session import materialize
 
 # ---------------------------------------------------------------------------
 # Operators over a cleaned event frame.
@@ -221,8 +222,12 @@ def daily_spend_per_buyer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily buyers, monthly sales and daily spend per buyer as one table."""
-    return purchase_trends_of(cleaned(spark, folder))
+    """Daily buyers, monthly sales and daily spend per buyer as one table.
+
+    The three series read one computed copy of the purchases.
+    """
+    buys = purchases_of(cleaned(spark, folder)).select("event_time", "event_type", "price", "user_id")
+    return purchase_trends_of(materialize(buys))
 
 
 def user_spend(spark: SparkSession, folder: str) -> DataFrame:
