@@ -534,6 +534,60 @@ def daily_active_users_of(events: DataFrame) -> DataFrame:
     )
 
 
+def session_funnel_by_month_of(events: DataFrame) -> DataFrame:
+    """Per month of session start: sessions that viewed, carted and bought, and the step rates.
+
+    A session is a (user_id, user_session) pair with both known; its month is
+    that of its earliest event time.  Each session is reduced to three flags
+    first, so the monthly counts move one row per session.
+    """
+    per_session = (
+        events.where(_has_session())
+        .groupBy("user_id", "user_session")
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max(_is(VIEW)).alias("_viewed"),
+            F.max(_is(CART)).alias("_carted"),
+            F.max(_is(PURCHASE)).alias("_bought"),
+        )
+        .where(F.col("first_time").isNotNull())
+    )
+    per_month = per_session.groupBy(month_start("first_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("_viewed")).cast("bigint").alias("viewing_sessions"),
+        F.count_if(F.col("_carted")).cast("bigint").alias("carting_sessions"),
+        F.count_if(F.col("_bought")).cast("bigint").alias("buying_sessions"),
+    )
+
+    def rate(num: str, den: str) -> Column:
+        return F.try_divide(F.col(num).cast("double"), F.when(F.col(den) > 0, F.col(den)).cast("double"))
+
+    return per_month.select(
+        "month",
+        "sessions",
+        "viewing_sessions",
+        "carting_sessions",
+        "buying_sessions",
+        rate("carting_sessions", "viewing_sessions").alias("view_to_cart"),
+        rate("buying_sessions", "carting_sessions").alias("cart_to_purchase"),
+    )
+
+
+def weekday_activity_profile_of(events: DataFrame) -> DataFrame:
+    """Events, distinct shoppers and paid revenue by UTC weekday (1 = Monday) and event type."""
+    paid = _is(PURCHASE) & (F.col("price") > 0)
+    return (
+        events.where(F.col("event_time").isNotNull())
+        .groupBy(F.weekday("event_time").cast("int").alias("_w"), "event_type")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.coalesce(F.sum(F.when(paid, F.col("price"))), F.lit(0)).cast(SUM_TYPE).alias("paid_revenue"),
+        )
+        .select((F.col("_w") + 1).alias("weekday"), "event_type", "events", "users", "paid_revenue")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs of (spark, folder).
 
@@ -638,8 +692,18 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return daily_active_users_of(cleaned(spark, folder))
 
 
+def session_funnel_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly session funnel: viewed, carted, bought, and the step rates."""
+    return session_funnel_by_month_of(cleaned(spark, folder))
+
+
+def weekday_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, shoppers and paid revenue by weekday and event type."""
+    return weekday_activity_profile_of(cleaned(spark, folder))
+
+
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# The same results stated in SQL.
 
 _TOP = "CASE WHEN category_code IS NULL THEN NULL ELSE split_part(category_code, '.', 1) END"
 _PAID_E = "(SELECT * FROM e WHERE event_type = 'purchase' AND price > 0 AND event_time IS NOT NULL)"
@@ -841,3 +905,26 @@ SELECT CAST(event_time AS DATE) AS date, count(DISTINCT user_id) AS users,
 FROM c WHERE event_time IS NOT NULL GROUP BY 1
 """
 )
+SESSION_FUNNEL_BY_MONTH_SQL = with_base(
+    """
+, s AS (SELECT user_id, user_session, min(event_time) AS first_time,
+               bool_or(event_type = 'view') AS v, bool_or(event_type = 'cart') AS k,
+               bool_or(event_type = 'purchase') AS b
+        FROM c WHERE user_id IS NOT NULL AND user_session IS NOT NULL
+        GROUP BY 1, 2 HAVING min(event_time) IS NOT NULL)
+SELECT date_trunc('month', first_time) AS month, count(*) AS sessions,
+       count(*) FILTER (WHERE v) AS viewing_sessions, count(*) FILTER (WHERE k) AS carting_sessions,
+       count(*) FILTER (WHERE b) AS buying_sessions,
+       CAST(count(*) FILTER (WHERE k) AS DOUBLE) / nullif(count(*) FILTER (WHERE v), 0) AS view_to_cart,
+       CAST(count(*) FILTER (WHERE b) AS DOUBLE) / nullif(count(*) FILTER (WHERE k), 0) AS cart_to_purchase
+FROM s GROUP BY 1
+"""
+)
+WEEKDAY_ACTIVITY_PROFILE_SQL = with_base(
+    """
+SELECT CAST(isodow(event_time) AS INTEGER) AS weekday, event_type, count(*) AS events,
+       count(DISTINCT user_id) AS users,
+       CAST(coalesce(sum(price) FILTER (WHERE event_type = 'purchase' AND price > 0), 0) AS DECIMAL(20,2)) AS paid_revenue
+FROM c WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+)

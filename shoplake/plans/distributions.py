@@ -187,7 +187,7 @@ def brand_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# The same results stated in SQL.
 
 _PRICES = "(SELECT CAST(price AS DOUBLE) AS x FROM c WHERE event_type = 'purchase' AND price IS NOT NULL)"
 _BASKETS = """(SELECT user_id, CAST(coalesce(sum(price), 0) AS DOUBLE)

@@ -259,7 +259,7 @@ def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# The same results stated in SQL.
 
 _SPLIT = r"""regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)"""
 _FIELDS = f"""(SELECT file_name, regexp_replace(file_name, '\\.csv$', '') AS source_table, line_no,

@@ -156,7 +156,7 @@ def bot_activity_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# The same results stated in SQL.
 
 _TAGGED = """(
 SELECT event_time, event_type, product_id, price, user_id, user_session, source_table FROM shop_events

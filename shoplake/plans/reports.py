@@ -1,13 +1,13 @@
 """The shop's activity and purchase reports over the cleaned event table.
 
-Three populations are used, as in the original charts:
+Three populations are used:
 
 - all cleaned events (event mix, daily counts);
 - all cleaned purchases, at any price (buyers, spend, baskets);
 - "revenue rows": paid purchases made distinct on time, price and user.  Two
   products bought by one shopper at the same instant and price count once.
-  That understates revenue, but it is the rule the revenue charts are defined
-  by, so it is kept.
+  That understates revenue, but it is how the shop's revenue charts are
+  defined, so it is kept.
 
 Sums stay exact decimals and are cast to double only at the end.
 """
@@ -99,14 +99,23 @@ def daily_buyers_of(events: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales_of(events: DataFrame, unit: float = 1_000_000) -> DataFrame:
-    """Revenue per month of the revenue rows, summed exactly, then divided by ``unit``."""
-    return (
+def month_label(column: str = "date") -> Column:
+    """Abbreviated English month name of a timestamp, such as 'Oct', for chart axes."""
+    return F.date_format(F.col(column), "MMM")
+
+
+def monthly_sales_of(events: DataFrame, unit: float = 1_000_000, label: bool = False) -> DataFrame:
+    """Revenue per month of the revenue rows, summed exactly, then divided by ``unit``.
+
+    With ``label`` a ``month`` column carries the abbreviated month name.
+    """
+    out = (
         revenue_rows_of(events)
         .groupBy(month_start().alias("date"))
         .agg((exact_sum().cast("double") / F.lit(float(unit))).alias("total_sales"))
         .orderBy(F.col("date").asc_nulls_last())
     )
+    return out.withColumn("month", month_label()) if label else out
 
 
 def daily_spend_per_buyer_of(events: DataFrame) -> DataFrame:
@@ -246,7 +255,7 @@ def average_basket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# The same results stated in SQL.
 
 _P = "(SELECT * FROM c WHERE event_type = 'purchase')"
 _R = "(SELECT DISTINCT event_time, price, user_id FROM c WHERE event_type = 'purchase' AND price > 0)"

@@ -226,7 +226,7 @@ def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.  ``MERGED_CTE`` and ``CLEANED_CTE`` are CTE bodies that the
+# The same results stated in SQL.  ``MERGED_CTE`` and ``CLEANED_CTE`` are CTE bodies that the
 # report SQL elsewhere builds on.
 
 MERGED_CTE = """

@@ -310,7 +310,7 @@ def stream_session_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: after all input has arrived, each stream's table equals these.
+# The same results stated in SQL: after all input has arrived, each stream's table equals these.
 
 STREAM_INGEST_LANDING_SQL = jobs.INGEST_EVENT_FILES_SQL
 STREAM_CLEAN_EVENTS_SQL = wh.CLEAN_EVENTS_SQL

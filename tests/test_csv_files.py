@@ -63,6 +63,7 @@ def test_folder_ingest_matches_landing_ingest(spark, landing_folder):
 
 
 def test_items_csv_is_all_or_nothing(spark):
+    # Catalogue files made up for the test; the second breaks the id range.
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     good = os.path.join(out, "items_good.csv")
     bad = os.path.join(out, "items_bad.csv")

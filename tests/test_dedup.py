@@ -58,7 +58,7 @@ def test_g1_survivors(spark):
     assert (None, 4, Decimal("1.00"), "D") not in times
 
 
-def _reference(rows, keys, tiebreak, seconds=1.0):
+def _brute_force(rows, keys, tiebreak, seconds=1.0):
     """Brute force: the cleaning rule written out row by row."""
     cols = ["t", "type", "product", "price", "user", "session"]
     distinct = sorted(set(rows), key=lambda r: tuple((v is None, str(v)) for v in r))
@@ -100,7 +100,7 @@ def _as_spark_rows(df):
 def test_cleaning_matches_brute_force(spark, rows):
     df = events(spark, rows)
     got = _as_spark_rows(dedup.clean_events(df, bucket_seconds=2))
-    want = _reference(rows, ["user", "session", "type", "product"], ["price"])
+    want = _brute_force(rows, ["user", "session", "type", "product"], ["price"])
     assert got == want
 
 
@@ -108,10 +108,10 @@ def test_cleaning_matches_brute_force(spark, rows):
 @given(st.lists(_event, min_size=1, max_size=30))
 def test_variants_match_brute_force(spark, rows):
     df = events(spark, rows)
-    assert _as_spark_rows(dedup.deduplicate_by_price(df, bucket_seconds=3)) == _reference(
+    assert _as_spark_rows(dedup.deduplicate_by_price(df, bucket_seconds=3)) == _brute_force(
         rows, ["user", "session", "type", "product", "price"], []
     )
-    assert _as_spark_rows(dedup.deduplicate_across_sessions(df, bucket_seconds=1)) == _reference(
+    assert _as_spark_rows(dedup.deduplicate_across_sessions(df, bucket_seconds=1)) == _brute_force(
         rows, ["user", "type", "product"], ["price", "session"]
     )
 

@@ -38,6 +38,11 @@ def test_monthly_sales_in_units(g3):
     assert got == [(10, 8.0), (11, 50.0)]
 
 
+def test_month_labels(g3):
+    got = [r["month"] for r in reports.monthly_sales_of(g3, unit=1, label=True).collect()]
+    assert got == ["Oct", "Nov"]
+
+
 def test_daily_spend(g3):
     got = [r["avg_spend"] for r in reports.daily_spend_per_buyer_of(g3).collect()]
     assert got == [5.0, 3.0, 50.0]
