@@ -348,7 +348,7 @@ SELECT * FROM {_CHECKS} WHERE file_name IN (
                           OR r_product IS NOT NULL OR r_price IS NOT NULL OR r_user IS NOT NULL
                           OR r_session IS NOT NULL) = 0))"""
 
-_TYPED_COLUMNS = f"""TRY_CAST(replace(t, ' UTC', '+00') AS TIMESTAMPTZ) AS event_time, y AS event_type,
+_TYPED_COLUMNS = f"""timezone('UTC', TRY_CAST(replace(t, ' UTC', '+00') AS TIMESTAMPTZ)) AS event_time, y AS event_type,
        TRY_CAST(p AS INTEGER) AS product_id, TRY_CAST(pr AS DECIMAL(10,2)) AS price,
        TRY_CAST(u AS BIGINT) AS user_id, {_CANONICAL} AS user_session"""
 

@@ -159,9 +159,10 @@ def bot_activity_users(spark: SparkSession, folder: str) -> DataFrame:
 # The same results stated in SQL.
 
 _TAGGED = """(
-SELECT event_time, event_type, product_id, price, user_id, user_session, source_table FROM shop_events
+SELECT timezone('UTC', event_time) AS event_time, event_type, product_id, price, user_id, user_session,
+       source_table FROM shop_events
 UNION ALL
-SELECT timezone('UTC', event_time), event_type, product_id,
+SELECT event_time, event_type, product_id,
        TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)), CAST(user_id AS BIGINT), user_session,
        'data_2023_feb' FROM loose_month)"""
 
@@ -169,10 +170,10 @@ LATE_ARRIVALS_SQL = f"""
 SELECT source_table, date_trunc('month', event_time) AS event_month, count(*) AS rows
 FROM {_TAGGED} t
 WHERE event_time IS NOT NULL
-  AND date_trunc('month', event_time) <> timezone('UTC', make_timestamp(
+  AND date_trunc('month', event_time) <> make_timestamp(
         CAST(split_part(source_table, '_', 2) AS BIGINT),
         list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
-                      split_part(source_table, '_', 3)), 1, 0, 0, 0))
+                      split_part(source_table, '_', 3)), 1, 0, 0, 0)
 GROUP BY 1, 2
 """
 DATA_QUALITY_PROFILE_SQL = f"""

@@ -230,10 +230,10 @@ def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
 # report SQL elsewhere builds on.
 
 MERGED_CTE = """
-SELECT event_time, event_type, product_id, price, user_id, user_session
+SELECT timezone('UTC', event_time) AS event_time, event_type, product_id, price, user_id, user_session
 FROM shop_events WHERE starts_with(source_table, 'data_20')
 UNION ALL
-SELECT timezone('UTC', event_time) AS event_time, event_type, product_id,
+SELECT event_time, event_type, product_id,
        TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)) AS price,
        CAST(user_id AS BIGINT) AS user_id, user_session
 FROM loose_month
@@ -297,7 +297,7 @@ def with_base(body: str) -> str:
 
 
 CONFORM_LOOSE_MONTH_SQL = """
-SELECT timezone('UTC', event_time) AS event_time, event_type, product_id,
+SELECT event_time, event_type, product_id,
        TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)) AS price,
        CAST(user_id AS BIGINT) AS user_id, user_session
 FROM loose_month
