@@ -30,7 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
     It is the folder named by ``spark.checkpoint.dir``, the one every executor
     can reach.  Nothing is written to a machine-local folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext handle
+        folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
