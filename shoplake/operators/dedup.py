@@ -11,10 +11,11 @@ unknown); other NULL-time rows stay.
 Skew.  A single automated shopper can hold a large share of all rows in one
 group.  A plain ``lag`` window would sort that whole group in one task, so the
 groups are cut into fixed time buckets and the window runs per (group, bucket).
-The first row of a bucket still needs the last time of the group's previous
-non-empty bucket; a small per-bucket summary supplies it as a "marker" row that
-is placed in front of the bucket's rows.  The summary is aggregated map-side,
-so only one row per (group, bucket) crosses the network.
+The first row of a bucket still needs its predecessor: for the cleaning rule
+only a predecessor within the repeat window matters, so the rows of each
+bucket's final seconds are copied into the next bucket as "marker" rows that
+sort in front of it.  The gap audit needs the predecessor at any distance; a
+small per-bucket summary, aggregated map-side, supplies it there.
 
 Copies.  A set of whole-row copies can also be huge.  Copies are removed by an
 aggregation that combines them on each task before its shuffle, and the
@@ -139,6 +140,88 @@ def _keep_rule(seconds: float) -> Column:
     return F.col(_PREV).isNull() | (gap_us > F.lit(int(seconds * _MICROS)))
 
 
+# Groups with NULL-time rows are usually few; up to this many of their keys
+# are broadcast to mark the groups' rows in the same pass as the scan.
+NULL_GROUPS_BROADCAST_LIMIT = 100_000
+
+# Time carried by the markers of NULL-time buckets: only that it is not NULL matters.
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _flag_null_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_null_group``: whether the row's group also has NULL-time rows.
+
+    The groups with NULL-time rows are counted first (a scan that skips row
+    groups without NULL times).  At most ``NULL_GROUPS_BROADCAST_LIMIT`` of
+    them are broadcast and looked up row by row; beyond that every group is
+    treated as one, which only costs a marker per group and task.
+    """
+    null_keys = rows.where(F.col("event_time").isNull()).select(*keys).distinct()
+    found = null_keys.count()
+    if found == 0:
+        return rows.withColumn("_null_group", F.lit(False))
+    if found > NULL_GROUPS_BROADCAST_LIMIT:
+        return rows.withColumn("_null_group", F.lit(True))
+    small = F.broadcast(
+        null_keys.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.lit(True).alias("_null_group"))
+    )
+    joined = rows.join(small, [rows[k].eqNullSafe(small[f"_k_{k}"]) for k in keys], "left")
+    return joined.select(*rows.columns, F.coalesce(F.col("_null_group"), F.lit(False)).alias("_null_group"))
+
+
+def _cleaning_window(
+    rows: DataFrame, keys: Sequence[str], tiebreak: Sequence[str], seconds: float, bucket_seconds: int
+) -> DataFrame:
+    """Rows with ``_prev_time`` for the cleaning rule, windowed per (key, bucket).
+
+    Only a previous row within ``seconds`` can change a decision, so the first
+    row of a bucket needs to see just the rows of the previous bucket's final
+    ``seconds``: those rows are copied into the next bucket as markers, in the
+    same pass as the scan.  NULL-time rows form a bucket of their own whose
+    first row is dropped when the group has any timed row; each timed row of
+    such a group sends an identical marker there, and identical markers
+    collapse on each task before the shuffle.
+    """
+    bucket_us = int(bucket_seconds * _MICROS)
+    limit_us = int(seconds * _MICROS)
+    flagged = _flag_null_groups(rows, keys)
+    t = _micros("event_time")
+    bucket = F.floor(t / F.lit(bucket_us))
+    in_tail = t >= (bucket + 1) * F.lit(bucket_us) - F.lit(limit_us)
+    timed = F.col("event_time").isNotNull()
+    # 0: the row itself; 1: a copy for the next bucket; 2: a marker for the NULL bucket.
+    kinds = F.filter(
+        F.array(
+            F.lit(0),
+            F.when(in_tail, F.lit(1)),
+            F.when(timed & F.col("_null_group"), F.lit(2)),
+        ),
+        lambda k: k.isNotNull(),
+    )
+    expanded = flagged.select(*EVENT_COLUMNS, bucket.alias("_own"), F.explode(kinds).alias("_kind"))
+    kind = F.col("_kind")
+    expanded = expanded.select(
+        F.when(kind == 2, F.to_timestamp(F.lit(_EPOCH))).otherwise(F.col("event_time")).alias("event_time"),
+        *[
+            (F.col(c) if c in keys else F.when(kind == 2, F.lit(None)).otherwise(F.col(c))).alias(c)
+            for c in EVENT_COLUMNS
+            if c != "event_time"
+        ],
+        F.when(kind == 0, F.col("_own"))
+        .when(kind == 1, F.col("_own") + 1)
+        .otherwise(F.lit(None))
+        .cast("long")
+        .alias(_BUCKET),
+        (kind != 0).alias(_MARKER),
+    )
+    # Copies collapse on each task before the shuffle, so even a set of copies
+    # holding a large share of all rows never meets in one task.
+    combined = expanded.distinct()
+    order = [F.col("event_time").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    return combined.withColumn(_PREV, F.lag("event_time").over(in_bucket))
+
+
 def deduplicate_events(
     events: DataFrame,
     keys: Sequence[str] = SESSION_KEYS,
@@ -154,14 +237,7 @@ def deduplicate_events(
     if seconds > bucket_seconds:
         raise ValueError("bucket_seconds must be at least the repeat window")
     tiebreak = [c for c in tiebreak if c not in keys]
-    ranked = _previous_time(
-        events.select(*EVENT_COLUMNS),
-        keys,
-        tiebreak,
-        bucket_seconds,
-        distinct=True,
-        marker_within_seconds=seconds,
-    )
+    ranked = _cleaning_window(events.select(*EVENT_COLUMNS), keys, tiebreak, seconds, bucket_seconds)
     return ranked.where(~F.col(_MARKER) & _keep_rule(seconds)).select(*EVENT_COLUMNS)
 
 

@@ -177,3 +177,12 @@ def test_pairs_multiply_copies_without_pairing_equal_times(spark):
         (r["gap_seconds"] for r in dedup.event_gaps(df).collect()), key=lambda g: (g is None, g)
     )
     assert gaps == [0.0, 0.0, 0.0, 0.5, None]
+
+
+def test_null_groups_beyond_the_broadcast_limit(spark, monkeypatch):
+    df = events(spark, G1)
+    small = _rows(dedup.clean_events(df))
+    monkeypatch.setattr(dedup, "NULL_GROUPS_BROADCAST_LIMIT", 0)
+    assert _rows(dedup.clean_events(df)) == small
+    assert dedup.clean_events(df).count() == 7
+    assert dedup.deduplicate_across_sessions(df).count() == 6
