@@ -259,12 +259,34 @@ def _is(event_type: str) -> Column:
     return F.col("event_type") == F.lit(event_type)
 
 
+# The session table is kept in this many hash buckets of its key, so a batch
+# rewrites only the buckets holding sessions it changed.
+SESSION_BUCKETS = 64
+
+
+def _bucket_table(table: str, bucket: int) -> str:
+    return f"{table}.b{bucket:03d}"
+
+
+def read_bucketed(store: TableStore, table: str, schema=None) -> DataFrame:
+    """All buckets of a bucketed table as one frame."""
+    paths = [p for name in store.tables(f"{table}.b") for p in store.current_paths(name)]
+    if not paths:
+        if schema is None:
+            raise KeyError(f"table {table!r} has no committed data")
+        return store.spark.createDataFrame([], schema)
+    reader = store.spark.read if schema is None else store.spark.read.schema(schema)
+    return reader.parquet(*paths)
+
+
 def session_upsert_stream(events: DataFrame, store: TableStore, checkpoint: str, table: str) -> DataFrame:
     """Keep a session table current by merging each batch's changed sessions.
 
     A streaming aggregation keeps each session's running totals and emits only
-    the sessions a batch changed; those rows replace their old versions in the
-    stored table and new sessions are inserted.
+    the sessions a batch changed.  The table is split into hash buckets of the
+    session key; for each bucket a batch touches, the bucket's other sessions
+    are kept, the changed ones replaced or inserted, and all touched buckets
+    are written in one job and committed together.
     """
     paid = _is(PURCHASE) & (F.col("price") > 0)
     totals = (
@@ -279,6 +301,7 @@ def session_upsert_stream(events: DataFrame, store: TableStore, checkpoint: str,
             F.sum(F.when(paid, F.col("price"))).alias("_revenue"),
         )
     )
+    bucket = F.pmod(F.xxhash64("user_id", "user_session"), F.lit(SESSION_BUCKETS)).cast("int")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         duration = (F.unix_micros("last_time") - F.unix_micros("first_time")) / F.lit(1e6)
@@ -292,14 +315,27 @@ def session_upsert_stream(events: DataFrame, store: TableStore, checkpoint: str,
             "views",
             "purchases",
             F.coalesce(F.col("_revenue"), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
+        ).withColumn("_bucket", bucket)
+        touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
+        if not touched:
+            return
+        old_paths = [p for k in touched for p in store.current_paths(_bucket_table(table, k))]
+        merged = rows
+        if old_paths:
+            old = store.spark.read.schema(rows.drop("_bucket").schema).parquet(*old_paths)
+            kept = _key_match(old, changed, ["user_id", "user_session"], "left_anti")
+            merged = kept.withColumn("_bucket", bucket).unionByName(rows)
+        sizes = {r["_bucket"]: r["count"] for r in merged.groupBy("_bucket").count().collect()}
+        folder = store.stage(merged, table, partition_by="_bucket")
+        store.commit(
+            [
+                (_bucket_table(table, k), REPLACE, None, f"{folder}/_bucket={k}" if sizes.get(k) else None)
+                for k in touched
+            ]
         )
-        if store.exists(table):
-            old = _key_match(store.read(table), changed, ["user_id", "user_session"], "left_anti")
-            rows = old.select(*SESSION_COLUMNS).unionByName(rows)
-        store.replace(rows, table)
 
     run_available(totals, checkpoint, on_batch, output_mode="update")
-    return store.read(table)
+    return read_bucketed(store, table).select(*SESSION_COLUMNS)
 
 
 def stream_session_upsert(spark: SparkSession, folder: str) -> DataFrame:
