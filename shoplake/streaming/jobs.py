@@ -132,6 +132,25 @@ def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_landing_stream(lines, store, _checkpoint(store, "ingest_landing", folder))
 
 
+# ---------------------------------------------------------------------------
+# Bucketed tables.
+
+
+def _bucket_table(table: str, bucket: int) -> str:
+    return f"{table}.b{bucket:03d}"
+
+
+def read_bucketed(store: TableStore, table: str, schema=None) -> DataFrame:
+    """All buckets of a bucketed table as one frame."""
+    paths = [p for name in store.tables(f"{table}.b") for p in store.current_paths(name)]
+    if not paths:
+        if schema is None:
+            raise KeyError(f"table {table!r} has no committed data")
+        return store.spark.createDataFrame([], schema)
+    reader = store.spark.read if schema is None else store.spark.read.schema(schema)
+    return reader.parquet(*paths)
+
+
 # ---------------------------------------------------------------------------
 # Cleaning.
 
@@ -139,25 +158,55 @@ STREAM_RAW = "stream_raw_events"
 STREAM_CLEANED = "stream_cleaned_events"
 
 
+# The raw history and the cleaned table are kept in this many hash buckets of
+# the cleaning key, so a batch reads and rewrites only the buckets it touches.
+CLEAN_BUCKETS = 64
+
+
 def clean_stream(events: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Keep a cleaned table equal to the cleaning rule over all rows received.
 
-    Each micro-batch is appended to a raw history (once per batch id); then
-    only the groups it touches are cleaned again from their whole history,
-    because a late row can change which neighbours survive.  The cleaned rows
-    of untouched groups are kept as they are.
+    Both the raw history and the cleaned table are split into hash buckets of
+    the cleaning key.  Each micro-batch appends its rows to the raw buckets
+    (once per batch id), then cleans again, from their whole history, only
+    the groups it touches, because a late row can change which neighbours
+    survive.  Only the touched buckets are read and rewritten, in one job and
+    one commit.
     """
+    bucket = F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(CLEAN_BUCKETS)).cast("int")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append(batch.select(*EVENT_COLUMNS), STREAM_RAW, f"batch-{batch_id:09d}")
+        segment = f"batch-{batch_id:09d}"
+        rows = batch.select(*EVENT_COLUMNS).withColumn("_bucket", bucket)
+        sizes = {r["_bucket"]: r["count"] for r in rows.groupBy("_bucket").count().collect()}
+        if not sizes:
+            return
+        pending = [k for k in sizes if segment not in store.segments(_bucket_table(STREAM_RAW, k))]
+        if pending:
+            folder = store.stage(rows.where(F.col("_bucket").isin(pending)), STREAM_RAW, partition_by="_bucket")
+            store.commit([(_bucket_table(STREAM_RAW, k), APPEND, segment, f"{folder}/_bucket={k}") for k in pending])
+        touched = sorted(sizes)
         keys = batch.select(*SESSION_KEYS).distinct()
-        history = store.read(STREAM_RAW, EVENT_SCHEMA)
+        history_paths = [p for k in touched for p in store.current_paths(_bucket_table(STREAM_RAW, k))]
+        history = store.spark.read.schema(EVENT_SCHEMA).parquet(*history_paths)
         recleaned = dedup.clean_events(_key_match(history, keys, SESSION_KEYS, "left_semi"))
-        kept = _key_match(store.read(STREAM_CLEANED, EVENT_SCHEMA), keys, SESSION_KEYS, "left_anti")
-        store.replace(kept.select(*EVENT_COLUMNS).unionByName(recleaned), STREAM_CLEANED)
+        old_paths = [p for k in touched for p in store.current_paths(_bucket_table(STREAM_CLEANED, k))]
+        merged = recleaned
+        if old_paths:
+            old = store.spark.read.schema(EVENT_SCHEMA).parquet(*old_paths)
+            merged = _key_match(old, keys, SESSION_KEYS, "left_anti").select(*EVENT_COLUMNS).unionByName(recleaned)
+        merged = merged.withColumn("_bucket", bucket)
+        kept = {r["_bucket"]: r["count"] for r in merged.groupBy("_bucket").count().collect()}
+        folder = store.stage(merged, STREAM_CLEANED, partition_by="_bucket")
+        store.commit(
+            [
+                (_bucket_table(STREAM_CLEANED, k), REPLACE, None, f"{folder}/_bucket={k}" if kept.get(k) else None)
+                for k in touched
+            ]
+        )
 
     run_available(events, checkpoint, on_batch)
-    return store.read(STREAM_CLEANED, EVENT_SCHEMA)
+    return read_bucketed(store, STREAM_CLEANED, EVENT_SCHEMA)
 
 
 def merged_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,21 +313,6 @@ def _is(event_type: str) -> Column:
 SESSION_BUCKETS = 64
 
 
-def _bucket_table(table: str, bucket: int) -> str:
-    return f"{table}.b{bucket:03d}"
-
-
-def read_bucketed(store: TableStore, table: str, schema=None) -> DataFrame:
-    """All buckets of a bucketed table as one frame."""
-    paths = [p for name in store.tables(f"{table}.b") for p in store.current_paths(name)]
-    if not paths:
-        if schema is None:
-            raise KeyError(f"table {table!r} has no committed data")
-        return store.spark.createDataFrame([], schema)
-    reader = store.spark.read if schema is None else store.spark.read.schema(schema)
-    return reader.parquet(*paths)
-
-
 def session_upsert_stream(events: DataFrame, store: TableStore, checkpoint: str, table: str) -> DataFrame:
     """Keep a session table current by merging each batch's changed sessions.
 
