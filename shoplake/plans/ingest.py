@@ -164,7 +164,12 @@ def scan_stored_months(spark: SparkSession, folder: str, prefix: str = "data_20"
     names = store.tables(prefix)
     if not names:
         raise ValueError(f"no stored table starts with {prefix!r}")
-    return conform.union_months([store.read(n, EVENT_SCHEMA) for n in names])
+    # Each table is read with its own stored types and conformed by the union;
+    # a table committed empty contributes no rows.
+    frames = [spark.read.parquet(*store.current_paths(n)) for n in names if store.current_paths(n)]
+    if not frames:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    return conform.union_months(frames)
 
 
 def read_landing_table(spark: SparkSession, folder: str, source_table: str) -> DataFrame:

@@ -75,3 +75,22 @@ def test_items_csv_is_all_or_nothing(spark):
     assert len(rows) == 2 and rows[0]["brand"] == "x,y" and str(rows[0]["category_id"]) == "99999999999999999999"
     with pytest.raises(csv_files.RejectedCsv):
         csv_files.read_items_csv(spark, bad)
+
+
+def test_explicit_columns_and_delimiter(spark):
+    from decimal import Decimal
+
+    from shoplake.schemas import EVENT_SCHEMA
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(out, "loose.csv")
+    # A made-up month with its own column order, a semicolon delimiter and a bad price.
+    with open(path, "w") as handle:
+        handle.write("user_id;price;event_type\n5;1.005;view\n6;abc;cart\n")
+    rows = csv_files.read_csv_columns(spark, path, ["user_id", "price", "event_type"], EVENT_SCHEMA, sep=";")
+    assert rows.columns == EVENT_SCHEMA.fieldNames()
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [
+        (None, "cart", None, None, 6, None),
+        (None, "view", None, Decimal("1.01"), 5, None),
+    ]

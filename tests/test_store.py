@@ -51,3 +51,19 @@ def test_listing_by_prefix_and_rewriting(spark, store):
     assert store.tables("data_20") == ["data_2023_mar_0000", "data_2023_mar_0001"]
     store.rewrite("data_2023_mar_0000", lambda df: df.selectExpr("x * 10 AS x"))
     assert [r["x"] for r in store.read("data_2023_mar_0000").collect()] == [20]
+
+
+def test_stored_months_are_conformed_and_unioned(spark, data_root, monkeypatch):
+    from shoplake.plans import ingest
+    from shoplake.schemas import EVENT_SCHEMA
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    monkeypatch.setattr(ingest, "store_for", lambda s, f: store)
+    month = spark.createDataFrame([], EVENT_SCHEMA)
+    loose = spark.createDataFrame([(1.005, 7)], "price double, user_id int")
+    store.replace(month, "data_2023_mar_0000")
+    store.replace(loose, "data_2023_mar_0001")
+    store.replace(loose, "other")
+    rows = ingest.scan_stored_months(spark, "unused")
+    assert rows.schema == EVENT_SCHEMA
+    assert [(str(r["price"]), r["user_id"]) for r in rows.collect()] == [("1.01", 7)]
