@@ -29,6 +29,7 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 #: So many sums hold three counters of 21 bits each, one for every bit of a SimHash.
 SUMS = 22
+LONGEST = 1 << 20
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -45,25 +46,29 @@ def _simhashes(lines: DataFrame) -> DataFrame:
     ``key`` is a hash of the normalised line and stands for it from here on.
 
     A word adds its hash bits to counters packed into long sums, so a line's words are
-    combined on their task and cost one short row.  A line of millions of words overflows
-    the counters; its SimHash is null and only exact copies of it are found.
+    combined on their task and cost one short row.  A line of LONGEST words or more would
+    overflow the counters; its SimHash is null and only exact copies of it are found.
     """
     keyed = lines.select(F.xxhash64("norm").alias("key"), "doc", "line_no", "norm")
-    words = keyed.select("key", "doc", "line_no", F.explode(F.split("norm", " ")).alias("word"))
-    words = words.select("key", "doc", "line_no", F.xxhash64("word").alias("h"))
+    split = F.split("norm", " ")
+    words = keyed.select(
+        "key", "doc", "line_no", F.explode_outer(F.when(F.size(split) < LONGEST, split)).alias("word")
+    )
+    words = words.select("key", "doc", "line_no", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("h"))
     spread, lowest = F.lit(1 | 1 << 20 | 1 << 40), F.lit(1 | 1 << 21 | 1 << 42)
     sums = [
-        F.try_sum((F.shiftrightunsigned("h", 3 * k).bitwiseAND(F.lit(7)) * spread).bitwiseAND(lowest)).alias(f"s{k}")
+        F.sum((F.shiftrightunsigned("h", 3 * k).bitwiseAND(F.lit(7)) * spread).bitwiseAND(lowest)).alias(f"s{k}")
         for k in range(SUMS)
     ]
-    counted = words.groupBy("key", "doc", "line_no").agg(F.count("*").alias("n"), *sums)
+    counted = words.groupBy("key", "doc", "line_no").agg(F.count("h").alias("n"), *sums)
+    # Lifts a counter of more than half the words, and no other, to 2 ** 20 or above.
+    lift = (F.lit((1 << 20) - 1) - F.shiftright("n", 1)) * lowest
     simhash = F.lit(0).cast("long")
-    for bit in range(64):
-        ones = F.shiftrightunsigned(f"s{bit // 3}", 21 * (bit % 3)).bitwiseAND(F.lit((1 << 21) - 1))
-        value = (1 << bit) - (1 << 64 if bit == 63 else 0)
-        simhash = simhash.bitwiseOR(F.when(2 * ones > F.col("n"), F.lit(value)).otherwise(F.lit(0)).cast("long"))
-    simhash = F.when(F.col("n") < 1 << 21, simhash)
-    return counted.select("key", "doc", "line_no", simhash.alias("simhash"))
+    for k in range(SUMS):
+        most = F.shiftrightunsigned(F.col(f"s{k}") + F.col("lift"), 20).bitwiseAND(lowest)
+        bits = most.bitwiseOR(F.shiftrightunsigned(most, 20)).bitwiseOR(F.shiftrightunsigned(most, 40))
+        simhash = simhash.bitwiseOR(F.shiftleft(bits.bitwiseAND(F.lit(7)), 3 * k))
+    return counted.withColumn("lift", lift).select("key", "doc", "line_no", simhash.alias("simhash"))
 
 
 def _differing(a: Column, b: Column) -> Column:
