@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,7 +36,7 @@ from shoplake.llm.staging import read_corpus
 TOKENIZER = "word_bpe_49k.json"
 
 #: Pieces of text that a worker remembers; it starts afresh beyond that, so its memory is bounded.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 #: Longest piece remembered, in characters.
 MEMORABLE = 64
@@ -72,11 +73,11 @@ class Automaton:
             u, v = self.ids[left], self.ids[right]
             w = self.ids[left + right]
             self.merged[u, v], self.born[w], self.parts[w] = step, step, (u, v)
-        #: The longest label, without its suffix, by its first two characters.
+        #: The longest label, without its suffix, by its first four characters.
         self.reach: dict[str, int] = {}
         for label in self.ids:
             bare = label.removesuffix(self.suffix) or label
-            self.reach[bare[:2]] = max(self.reach.get(bare[:2], 1), len(bare))
+            self.reach[bare[:4]] = max(self.reach.get(bare[:4], 3), len(bare))
         self.cells: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         self.bytes = _byte_characters()
@@ -123,14 +124,14 @@ class Automaton:
             return [whole]
         size, ids, reach = len(text), self.ids, self.reach
         taken, starts, dead = [], [], set()
-        at, end = 0, min(size, reach.get(text[:2], 1))
+        at, end = 0, min(size, reach.get(text[:4], 3))
         while at < size:
             while end > at:
                 token = ids.get(text[at:end] if end < size else text[at:] + self.suffix)
                 if token is not None and end not in dead and (not taken or self.follows(taken[-1], token)):
                     taken.append(token)
                     starts.append(at)
-                    at, end = end, min(size, end + reach.get(text[end : end + 2], 1))
+                    at, end = end, min(size, end + reach.get(text[end : end + 4], 3))
                     break
                 end -= 1
             else:
@@ -146,8 +147,8 @@ class Automaton:
         """
         found = self.known.get(piece)
         if found is None:
-            ids = [token for word in WORDS.findall(piece) for token in self.path(word)]
-            found = np.array(ids, np.int32).tobytes()
+            ids = [token for word in ([piece] if piece.isascii() and piece.isalpha() else WORDS.findall(piece)) for token in self.path(word)]
+            found = array("i", ids).tobytes()
             if len(piece) <= MEMORABLE:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
