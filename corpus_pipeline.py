@@ -9,6 +9,7 @@ read again by the next one, so a failed job can be taken up at the last stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import with_token_ids
 from shoplake.llm.line_dedup import drop_repeated_lines
@@ -25,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of equal or nearly equal lines; every document stays."""
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
