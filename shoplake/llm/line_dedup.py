@@ -7,8 +7,8 @@ group one occurrence stays.
 
 Of five blocks of a SimHash at least two are equal when three bits differ, so the ten
 pairs of blocks propose every such link.  Within a pair of blocks each line is compared
-with the first one there, and only lines far from the first are compared with the
-others: lines close to it are connected already.
+with the commonest one there, the likely origin of the others, and only lines far from
+it are compared with each other: lines close to it are connected already.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 def _simhashes(lines: DataFrame) -> DataFrame:
     """``key, doc, line_no, simhash`` of every line: each bit is the majority of its words' hash bits.
 
+    Every different word counts once: else lines would look alike by their commonest words.
     ``key`` is a hash of the normalised line and stands for it from here on.
 
     A word adds its hash bits to counters packed into long sums, so a line's words are
@@ -52,7 +53,7 @@ def _simhashes(lines: DataFrame) -> DataFrame:
     keyed = lines.select(F.xxhash64("norm").alias("key"), "doc", "line_no", "norm")
     split = F.split("norm", " ")
     words = keyed.select(
-        "key", "doc", "line_no", F.explode_outer(F.when(F.size(split) < LONGEST, split)).alias("word")
+        "key", "doc", "line_no", F.explode_outer(F.when(F.size(split) < LONGEST, F.array_distinct(split))).alias("word")
     )
     words = words.select("key", "doc", "line_no", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("h"))
     spread, lowest = F.lit(1 | 1 << 20 | 1 << 40), F.lit(1 | 1 << 21 | 1 << 42)
@@ -82,12 +83,13 @@ def _candidates(hashes: DataFrame) -> DataFrame:
         F.shiftleft(F.shiftleft(blocks[i], 13).bitwiseOR(blocks[j]), 4).bitwiseOR(F.lit(k))
         for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
     ]
-    blocked = hashes.select("key", "simhash", F.explode(F.array(*pairs)).alias("block"))
-    order = Window.partitionBy("block").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocked = hashes.select("key", "simhash", "n", F.explode(F.array(*pairs)).alias("block"))
+    order = Window.partitionBy("block").orderBy(F.desc("n"), "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = (
         blocked.withColumn("first", F.first("key").over(order))
         .withColumn("off", _differing(F.col("simhash"), F.first("simhash").over(order)))
         .where("key <> first")
+        .drop("n")
     )
     met = staged(met, "blocks")
     close = met.where(F.col("off") <= MOST_BITS).select(F.col("key").alias("a"), F.col("first").alias("b"))
@@ -139,7 +141,7 @@ def drop_repeated_lines(
     slim = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     lines = _lines(slim, min_words)
     places = staged(_simhashes(lines), "simhashes")
-    hashes = places.where("simhash IS NOT NULL").select("key", "simhash").distinct()
+    hashes = places.where("simhash IS NOT NULL").groupBy("key", "simhash").agg(F.count("*").alias("n"))
     links = _verified(staged(_candidates(hashes), "close"), lines, percent)
     groups = staged(connected_groups(links), "groups")
     placed = staged(

@@ -9,8 +9,8 @@ and the number of equal packed values, corrected for chance, estimates a candida
 similarity.  What passes is confirmed on the full sets.
 
 A band shared by many documents does not give all their pairs.  First every
-document is compared with the most similar of its bands' smallest documents, which
-joins most of a large group.  After that only documents that share a band and are still
+document is compared with one of its bands' most connected documents, the one it shares most
+bands with, which joins most of a large group.  After that only documents that share a band and are still
 in different groups are compared.
 """
 
@@ -193,8 +193,8 @@ def near_duplicate_groups(
     nodes = usable.join(same.where("id = first").select("id"), "id", "leftsemi").select("id", "n", "packed", "bands")
 
     banded = nodes.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    banded = staged(banded.join(shared, "band").select("band", "id", "least").distinct(), "bands")
+    shared = banded.groupBy("band").agg(F.count_distinct("id").alias("size")).where("size > 1")
+    banded = staged(banded.join(shared, "band").distinct(), "bands")
     # Only documents that share a band go further.
     nodes = staged(nodes.drop("bands").join(banded.select("id").distinct(), "id", "leftsemi"), "candidates")
 
@@ -205,9 +205,12 @@ def near_duplicate_groups(
     alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
         estimated_similarity("p_a", "p_b") >= floor
     )
-    stars = banded.where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-    near = stars.join(a_side, "a").join(b_side, "b").where(alike)
-    nearest = near.groupBy("a").agg(F.max_by("b", F.struct(estimated_similarity("p_a", "p_b"), "b")).alias("b"))
+    # A text that others were made from shares more bands, and with more documents, than they do.
+    central = banded.groupBy("id").agg(F.sum("size").alias("met"))
+    rank = F.struct("met", "id")
+    centres = banded.join(central, "id").groupBy("band").agg(F.max(rank)["id"].alias("centre"))
+    stars = banded.join(centres, "band").where("id <> centre").groupBy("id", "centre").agg(F.count("*").alias("bands"))
+    nearest = stars.groupBy(F.col("id").alias("a")).agg(F.max_by("centre", F.struct("bands", "centre")).alias("b"))
     tried = staged(nearest, "tried")
     links = staged(_confirmed(tried, docs, words, percent), "confirmed")
     grouped = connected_groups(links)
