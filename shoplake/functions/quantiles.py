@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 from shoplake.session import materialize
 
 DEFAULT_SPLITS = 256
-# Groups with at most this many distinct values use Spark's exact
-# ``percentile``, whose buffer holds one entry per distinct value of a group.
-EXACT_BUFFER_LIMIT = 100_000
 _G = "_group"
 
 
@@ -45,7 +42,6 @@ def exact_quantiles(
     by: Sequence[str] = (),
     splits: int = DEFAULT_SPLITS,
     names: Sequence[str] | None = None,
-    buffer_limit: int = EXACT_BUFFER_LIMIT,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``column`` per group of ``by``.
 
@@ -54,10 +50,8 @@ def exact_quantiles(
     ``q0, q1, ...``).  With no ``by`` the result has a single row, or none when
     there are no values.
 
-    When no group has more than ``buffer_limit`` distinct values (checked on
-    the counted values), Spark's exact ``percentile`` runs on the counts; its
-    buffer is then bounded by that limit.  Otherwise the range search below
-    runs, whose memory does not depend on the number of distinct values.
+    Values are cut into ranges by a sketch, and only the ranges that hold a wanted rank
+    are sorted, so memory does not depend on the number of distinct values.
     """
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     keys = _group_cols(by)
@@ -69,23 +63,14 @@ def exact_quantiles(
         v.groupBy(*keys, F.col(column).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     )
 
-    widest = counted.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= buffer_limit:
-        found = counted.groupBy(*keys).agg(
-            F.sum("_c").alias("n"), F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("_q")
-        )
-        return found.select(
-            *list(by),
-            F.col("n").cast("bigint").alias("n"),
-            *[F.col("_q")[i].alias(name) for i, name in enumerate(names)],
-        )
-
     cut_probs = [i / splits for i in range(1, splits)]
     stats = counted.groupBy(*keys).agg(
         F.sum("_c").alias("n"),
         F.percentile_approx("_v", cut_probs, 10_000).alias("_cuts"),
     )
-    ranged = counted.join(stats.select(*keys, "_cuts"), keys).select(
+    cuts = stats.select(*keys, "_cuts")
+    # Without grouping the cuts are a single row: broadcasting is safe.
+    ranged = counted.join(cuts if by else F.broadcast(cuts), keys).select(
         *keys, "_v", "_c", F.size(F.filter("_cuts", lambda b: b < F.col("_v"))).alias("_r")
     )
 

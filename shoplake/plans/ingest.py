@@ -112,8 +112,8 @@ def ingest_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load each landing .csv file as its own monthly table, all or nothing.
 
     Valid files are written in a single job, one table per file named by its
-    stem.  A file already loaded by an earlier run is not loaded again; a
-    rejected file's table keeps whatever it held before.  Returns the
+    stem.  A file delivered again replaces its table; a rejected file's table
+    keeps whatever it held before.  Returns the
     per-file verdicts, which are also written.
     """
     return _ingest(spark, folder)[3]
@@ -129,15 +129,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore):
     Returns (typed lines, verdicts, verdict rows, written verdicts).
     """
     typed, verdicts, rows = _verdicts_of(lines)
-    loaded_before = {
-        r["source_table"]
-        for r in store.read(LANDING_VERDICTS, VERDICT_SCHEMA).where(F.col("status") == "loaded").collect()
-    }
-    to_load = {
-        r["source_table"]: r["rows_loaded"]
-        for r in rows
-        if r["status"] == "loaded" and r["source_table"] not in loaded_before
-    }
+    to_load = {r["source_table"]: r["rows_loaded"] for r in rows if r["status"] == "loaded"}
     store.replace_partitions(
         landing.loaded_rows(typed, verdicts), "source_table", to_load, prefix="landing_tables"
     )
@@ -193,11 +185,10 @@ def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace(cat.catalog_verdicts(records), CATALOGUE_VERDICTS)
 
 
-def _stored_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    store = store_for(spark, folder)
-    if not store.exists(CATALOGUE):
-        ingest_catalog(spark, folder)
-    return store.read(CATALOGUE)
+def _loaded_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue, loaded from its files as they are now."""
+    ingest_catalog(spark, folder)
+    return store_for(spark, folder).read(CATALOGUE)
 
 
 # ---------------------------------------------------------------------------
@@ -229,7 +220,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     and joined in one plan and written once.  Input tables are never changed,
     so a rerun from the start gives the same table.
     """
-    catalogue = _stored_catalogue(spark, folder)
+    catalogue = _loaded_catalogue(spark, folder)
     events = dedup.clean_events(wh.merged(spark, folder))
     return store_for(spark, folder).replace(enrich.enrich_events(events, catalogue), WAREHOUSE)
 
@@ -237,13 +228,13 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def append_new_month(spark: SparkSession, folder: str) -> DataFrame:
     """Append the rows of landing files that load to the raw merged table.
 
-    Runs the landing load, then appends each loaded file as one segment of the
-    merged table, in one job.  A file appended before is skipped, so a rerun
-    after a stop appends nothing twice.  Nothing is deduplicated.
+    Merges the monthly tables as they are now, runs the landing load, then appends
+    each loaded file as one segment of the merged table, in one job.  A rerun starts
+    from the monthly tables again, so nothing is appended twice and changed inputs
+    count.  Nothing is deduplicated.
     """
     store = store_for(spark, folder)
-    if not store.exists(MERGED):
-        merge_months(spark, folder)
+    merge_months(spark, folder)
     typed, verdicts, rows, _ = _ingest(spark, folder)
     loaded = {r["source_table"]: r["rows_loaded"] for r in rows if r["status"] == "loaded"}
     store.append_partitions(landing.loaded_rows(typed, verdicts), "source_table", MERGED, loaded)
@@ -258,7 +249,7 @@ def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     because dropped rows still serve as predecessors of later ones.
     """
     history = append_new_month(spark, folder)
-    catalogue = _stored_catalogue(spark, folder)
+    catalogue = _loaded_catalogue(spark, folder)
     events = dedup.clean_events(history)
     return store_for(spark, folder).replace(enrich.enrich_events(events, catalogue), WAREHOUSE)
 

@@ -26,7 +26,7 @@ def segment_shoppers(
     events: DataFrame,
     k: int = 4,
     as_of: str = "2023-03-01",
-    max_iter: int = 50,
+    max_iter: int = 2**31 - 1,
     tol: float = 1e-4,
     seed: int = 42,
 ) -> DataFrame:
@@ -34,7 +34,7 @@ def segment_shoppers(
 
     Features are the RFM values (frequency and spend on a log scale, as both
     are heavily skewed), standardised; k-means iterates until the centres
-    move less than ``tol`` or ``max_iter`` rounds have run.  Segments are
+    move less than ``tol``; ``max_iter`` can end it earlier.  Segments are
     numbered by the average spend of their members, 0 the lowest.
     """
     rfm = user_rfm_of(events, as_of).select(

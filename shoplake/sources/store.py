@@ -49,6 +49,17 @@ def _new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+#: Characters that Spark writes as a percent sign and two hexadecimal digits in partition folders.
+ESCAPED = {*map(chr, range(1, 32)), *"\"#%'*/:=?\\{[]^\x7f"}
+
+
+def partition_path(folder: str, column: str, value: str) -> str:
+    """The folder in which a write partitioned by ``column`` keeps the rows of ``value``."""
+    name = "".join(f"%{ord(c):02X}" if c in ESCAPED else c for c in value)
+    return f"{folder}/{column}={name or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+
 class TableStore:
     """Tables under ``root``, each a chain of committed Parquet folders."""
 
@@ -162,7 +173,7 @@ class TableStore:
             column
         ).parquet(folder)
         self._commit(
-            [(t, REPLACE, None, f"{folder}/{column}={t}" if n > 0 else None) for t, n in rows.items()]
+            [(t, REPLACE, None, partition_path(folder, column, t) if n > 0 else None) for t, n in rows.items()]
         )
 
     def append(self, df: DataFrame, table: str, segment: str) -> bool:
@@ -193,6 +204,6 @@ class TableStore:
             column
         ).parquet(folder)
         self._commit(
-            [(table, APPEND, s, f"{folder}/{column}={s}" if n > 0 else None) for s, n in new.items()]
+            [(table, APPEND, s, partition_path(folder, column, s) if n > 0 else None) for s, n in new.items()]
         )
         return list(new)

@@ -26,7 +26,7 @@ from shoplake.plans import warehouse as wh
 from shoplake.plans.reports import day_start
 from shoplake.schemas import EVENT_COLUMNS, EVENT_SCHEMA, PURCHASE, SUM_TYPE, VIEW
 from shoplake.sources import landing, tables
-from shoplake.sources.store import APPEND, REPLACE, TableStore
+from shoplake.sources.store import APPEND, REPLACE, TableStore, partition_path
 
 SESSION_KEYS = dedup.SESSION_KEYS
 
@@ -52,15 +52,16 @@ def run_available(
     query.awaitTermination()
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stored table of ``folder`` read as a stream of its files."""
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stored table of ``folder``, one file or a folder of files, read as a stream.
+
+    Without ``files_per_batch`` all files there are make one batch.
+    """
     schema = tables.read_table(spark, folder, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def folder_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -115,9 +116,9 @@ def ingest_landing_stream(lines: DataFrame, store: TableStore, checkpoint: str)
                 "landing_tables",
                 partition_by="source_table",
             )
-        entries = [(STREAM_VERDICTS, APPEND, r["source_table"], f"{verdict_path}/_file={r['source_table']}") for r in rows]
+        entries = [(STREAM_VERDICTS, APPEND, r["source_table"], partition_path(verdict_path, "_file", r["source_table"])) for r in rows]
         entries += [
-            (t, REPLACE, None, f"{table_path}/source_table={t}" if n > 0 else None) for t, n in loaded.items()
+            (t, REPLACE, None, partition_path(table_path, "source_table", t) if n > 0 else None) for t, n in loaded.items()
         ]
         store.commit(entries)
 
@@ -128,7 +129,8 @@ def ingest_landing_stream(lines: DataFrame, store: TableStore, checkpoint: str)
 def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files loaded as they arrive, with one verdict per .csv file."""
     store = jobs.store_for(spark, folder)
-    lines = table_stream(spark, folder, tables.EVENT_FILES)
+    # A landing file's lines may lie in several of the table's files, and it is judged whole.
+    lines = table_stream(spark, folder, tables.EVENT_FILES, files_per_batch=None)
     return ingest_landing_stream(lines, store, _checkpoint(store, "ingest_landing", folder))
 
 
@@ -227,10 +229,9 @@ def stream_clean_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cleaned_source(spark: SparkSession, folder: str) -> tuple[TableStore, str]:
-    """The folder of the written cleaned table, writing it first if needed."""
+    """The folder of the cleaned table, written anew from the tables as they are now."""
     store = jobs.store_for(spark, folder)
-    if not store.exists(jobs.CLEANED):
-        jobs.clean_events(spark, folder)
+    jobs.clean_events(spark, folder)
     paths = store.current_paths(jobs.CLEANED)
     return store, paths[0]
 

@@ -45,7 +45,7 @@ def test_box_of_nothing(spark):
 )
 def test_quantiles_match_numpy(spark, values, splits):
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    r = exact_quantiles(_frame(spark, values), "x", probs, splits=splits, buffer_limit=0).first()
+    r = exact_quantiles(_frame(spark, values), "x", probs, splits=splits).first()
     want = np.quantile(np.array(values, dtype=float), probs)
     assert r["n"] == len(values)
     assert [r[f"q{i}"] for i in range(len(probs))] == pytest.approx(list(want))
@@ -56,10 +56,10 @@ def test_grouped_quantiles(spark):
     groups = [str(g) for g in rng.integers(0, 5, 500)]
     values = list(rng.normal(size=500).round(3))
     frame = _frame(spark, values, groups)
-    for limit in (0, 10_000):
+    for splits in (4, 256):
         out = {
             r["g"]: r
-            for r in exact_quantiles(frame, "x", [0.25, 0.5], by=["g"], splits=4, buffer_limit=limit).collect()
+            for r in exact_quantiles(frame, "x", [0.25, 0.5], by=["g"], splits=splits).collect()
         }
         for g in set(groups):
             mine = np.array([v for gg, v in zip(groups, values) if gg == g])
@@ -69,7 +69,7 @@ def test_grouped_quantiles(spark):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.integers(-50, 50), min_size=1, max_size=100))
-def test_small_value_sets_take_the_bounded_buffer(spark, values):
+def test_small_value_sets_with_default_splits(spark, values):
     probs = [0.25, 0.5, 0.75]
     r = exact_quantiles(_frame(spark, values), "x", probs).first()
     assert [r["q0"], r["q1"], r["q2"]] == pytest.approx(list(np.quantile(np.array(values, dtype=float), probs)))
