@@ -106,6 +106,8 @@ def traits(texts: Texts) -> dict[str, np.ndarray]:
     letters = np.concatenate([[0], np.cumsum(begins)])
     upper = (data >= 65) & (data <= 90)
     upper[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
+    symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[data])])
+    short = (letters[ends] - letters[starts] <= 3) & (symbols[ends] == symbols[starts])
     return {
         "n_words": n_words,
         "word_chars": _per_text(begins & ~SPACES[data], edges),
@@ -115,7 +117,7 @@ def traits(texts: Texts) -> dict[str, np.ndarray]:
         "n_lines": np.bincount(line_text, minlength=len(texts)),
         "n_upper": _per_text(upper, edges),
         "n_marks": _per_text(_MARKS[data], edges),
-        "n_short_words": _per_text(letters[ends] - letters[starts] <= 3, first),
+        "n_short_words": _per_text(short, first),
     }
 
 
