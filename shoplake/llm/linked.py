@@ -1,8 +1,8 @@
-"""Connected groups of a link table, by repeated joins and groupings."""
+"""Connected groups of a link table, and pairs between groups, by joins and groupings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.staging import staged
@@ -34,6 +34,29 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("item"), F.col("b").alias("group")).unionByName(centres)
 
 
+def pairs_across(members: DataFrame, key: str, details: DataFrame, alike: Column) -> DataFrame:
+    """Pairs ``a, b`` of items that share a ``key``, lie in different groups and are ``alike``.
+
+    ``members`` has ``key, id, group`` and ``details`` has one row for each ``id`` with what
+    ``alike`` compares.  ``alike`` finds every column, ``key`` included, under the names
+    ``<column>_a`` and ``<column>_b``.  Each pair is returned once, larger id first.
+
+    The largest group of a key is never compared with itself: the work is the number of
+    items outside it times all, so a key whose items are nearly all connected costs little.
+    """
+    sizes = members.groupBy(key, "group").agg(F.count("*").alias("size"))
+    main = sizes.groupBy(key).agg(
+        F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups")
+    )
+    mixed = staged(members.join(main.where("groups > 1").drop("groups"), key).join(details, "id"), "mixed")
+    outside, every = (mixed.select(*(F.col(c).alias(f"{c}_{side}") for c in mixed.columns)) for side in "ab")
+    outside = outside.where("group_a <> main_a")
+    shared = F.col(f"{key}_a") == F.col(f"{key}_b")
+    once = (F.col("group_b") == F.col("main_b")) | (F.col("group_a") < F.col("group_b"))
+    met = outside.join(every, shared & (F.col("group_a") != F.col("group_b")) & once & alike)
+    return met.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
+
+
 def _tidy(links: DataFrame) -> DataFrame:
     """Each link once, larger item first."""
     return links.where("a <> b").select(

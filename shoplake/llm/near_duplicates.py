@@ -3,7 +3,7 @@
 Two documents are linked when their sets of word shingles overlap by at least a given
 share of their union; groups are what links connect.  Equal sets are brought
 together by a fingerprint first, so copies cost nothing further.  Each different set
-gets MinHash minima.  Minima taken four at a time are the bands that propose
+gets MinHash minima.  The first ones, taken four at a time, are the bands that propose
 candidates; of every minimum only the low bits stay, packed into a few integers,
 and the number of equal packed values, corrected for chance, estimates a candidate's
 similarity.  What passes is confirmed on the full sets.
@@ -24,17 +24,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.linked import connected_groups
+from shoplake.llm.linked import connected_groups, pairs_across
 from shoplake.llm.staging import read_corpus, staged
 from shoplake.llm.wordhash import SPACES, Texts, chunks, mixed
 
 BANDS, ROWS = 24, 4
-MINIMA = BANDS * ROWS
-LOW_BITS = 4
+
+#: Many minima of few bits tell pairs just below the wanted similarity from those above it.
+MINIMA = 512
+LOW_BITS = 2
 PACKED = MINIMA * LOW_BITS // 64
 
-#: Standard errors by which an estimate may fall short before a candidate is dropped.
-SLACK = 5.0
+#: Standard errors by which an estimate may fall short before a candidate is dropped.  A
+#: pair of 80 percent is lost so about as rarely as by sharing no band: 3 times in a million.
+SLACK = 4.5
 
 _rng = np.random.default_rng(23)
 _FACTORS = _rng.integers(0, 2**32, (2, MINIMA), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -81,7 +84,7 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     minima = _minima(sets).astype(np.uint64)
     keys = np.zeros((BANDS, len(sets)), np.uint64)
     for row in range(ROWS):
-        keys += minima[row::ROWS] * _PLACES[row]
+        keys += minima[row : BANDS * ROWS : ROWS] * _PLACES[row]
     keys = mixed(keys + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * _PLACES[ROWS])
     each = 64 // LOW_BITS
     packed = np.zeros((PACKED, len(sets)), np.uint64)
@@ -152,8 +155,8 @@ def estimated_similarity(a: str, b: str) -> F.Column:
     differing = F.lit(0)
     for k in range(PACKED):
         x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        for shift in (2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+        for shift in range(1, LOW_BITS):
+            x = x.bitwiseOR(F.shiftrightunsigned(F.col(a)[k].bitwiseXOR(F.col(b)[k]), shift))
         differing = differing + F.bit_count(x.bitwiseAND(F.lit(lowest)))
     chance = 2.0**-LOW_BITS
     return ((1 - differing / F.lit(float(MINIMA))) - chance) / (1 - chance)
@@ -196,14 +199,13 @@ def near_duplicate_groups(
     shared = banded.groupBy("band").agg(F.count_distinct("id").alias("size")).where("size > 1")
     banded = staged(banded.join(shared, "band").distinct(), "bands")
     # Only documents that share a band go further.
-    nodes = staged(nodes.drop("bands").join(banded.select("id").distinct(), "id", "leftsemi"), "candidates")
+    nodes = staged(nodes.join(banded.select("id").distinct(), "id", "leftsemi"), "candidates")
 
     likely = percent / 100
-    floor = likely - SLACK * (likely * (1 - likely) / MINIMA) ** 0.5
-    a_side = nodes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("packed").alias("p_a"))
-    b_side = nodes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("packed").alias("p_b"))
+    equal_bits = likely + (1 - likely) * 2.0**-LOW_BITS
+    error = (equal_bits * (1 - equal_bits) / MINIMA) ** 0.5 / (1 - 2.0**-LOW_BITS)
     alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
-        estimated_similarity("p_a", "p_b") >= floor
+        estimated_similarity("packed_a", "packed_b") >= likely - SLACK * error
     )
     # A text that others were made from shares more bands, and with more documents, than they do.
     central = banded.groupBy("id").agg(F.sum("size").alias("met"))
@@ -219,12 +221,10 @@ def near_duplicate_groups(
     placed = banded.join(grouped, banded["id"] == grouped["item"], "left").select(
         "band", "id", F.coalesce("group", "id").alias("group")
     )
-    open_bands = placed.groupBy("band").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-    placed = staged(placed.join(open_bands.select("band"), "band", "leftsemi").join(nodes, "id"), "open")
-    left = placed.select("band", F.col("id").alias("a"), F.col("group").alias("g_a"), F.col("n").alias("n_a"), F.col("packed").alias("p_a"))
-    right = placed.select("band", F.col("id").alias("b"), F.col("group").alias("g_b"), F.col("n").alias("n_b"), F.col("packed").alias("p_b"))
-    across = left.join(right, (left["band"] == right["band"]) & (F.col("g_a") < F.col("g_b")) & alike).select("a", "b").distinct()
-    known = tried.select("a", "b").union(tried.select("b", "a"))
+    # A pair that shares several bands is met in each, and taken in the first.
+    once = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band_a")
+    across = pairs_across(placed, "band", nodes, alike & once)
+    known = tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     more = _confirmed(staged(across.join(known, ["a", "b"], "leftanti"), "across"), docs, words, percent)
 
     copies = same.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
