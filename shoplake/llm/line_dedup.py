@@ -1,14 +1,15 @@
 """Removal of repeated and nearly repeated lines across a corpus, with SQL functions only.
 
 Lines are compared in lower case and without blanks around them.  Equal ones are
-copies.  Different ones are linked if their 64-bit SimHashes differ in at most three
-bits and their edit similarity, counted in words, is high enough.  Of each connected
-group one occurrence stays.
+copies.  Different ones are linked if their 64-bit SimHashes are close and their edit
+similarity, counted in words, is high enough.  Of each connected group one occurrence
+stays.
 
 Of five blocks of a SimHash at least two are equal when three bits differ, so the ten
-pairs of blocks propose every such link.  Within a pair of blocks each line is compared
-with the commonest one there, the likely origin of the others, and only lines far from
-it are compared with each other: lines close to it are connected already.
+pairs of blocks propose every link of at most three bits.  Within a pair of blocks each
+line is first compared with the commonest one there, the likely origin of the others,
+even if a few more bits differ.  After that only lines that are still in different
+groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.linked import connected_groups
+from shoplake.llm.linked import connected_groups, pairs_across
 from shoplake.llm.staging import lookup, read_corpus, staged
 
 #: Bits in which two SimHashes may differ.
 MOST_BITS = 3
 
+#: Bits in which a line may differ from the commonest one of its block.  Unrelated lines of
+#: one block differ in 19 bits on average, and in 10 or fewer about 3 times in a thousand.
+ORIGIN_BITS = 10
+
 #: First bit and length of the blocks of a SimHash.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
@@ -76,32 +81,45 @@ def _differing(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
-def _candidates(hashes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of lines whose SimHashes are close enough, or that such pairs connect."""
+def _blocked(hashes: DataFrame) -> DataFrame:
+    """``block, id, simhash, origin, off`` of lines that share a pair of blocks with another line.
+
+    ``origin`` is the commonest line of the block and ``off`` the bits that differ from it.
+    """
     blocks = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << bits) - 1)) for at, bits in BLOCKS]
     pairs = [
         F.shiftleft(F.shiftleft(blocks[i], 13).bitwiseOR(blocks[j]), 4).bitwiseOR(F.lit(k))
         for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
     ]
-    blocked = hashes.select("key", "simhash", "n", F.explode(F.array(*pairs)).alias("block"))
-    order = Window.partitionBy("block").orderBy(F.desc("n"), "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = (
-        blocked.withColumn("first", F.first("key").over(order))
-        .withColumn("off", _differing(F.col("simhash"), F.first("simhash").over(order)))
-        .where("key <> first")
-        .drop("n")
+    blocked = hashes.select(F.col("key").alias("id"), "simhash", "n", F.explode(F.array(*pairs)).alias("block"))
+    order = Window.partitionBy("block").orderBy(F.desc("n"), "id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        blocked.withColumn("origin", F.first("id").over(so_far))
+        .withColumn("off", _differing(F.col("simhash"), F.first("simhash").over(so_far)))
+        .withColumn("next", F.lead("id").over(order))
+        .where("id <> origin OR next IS NOT NULL")
+        .select("block", "id", "simhash", "origin", "off")
     )
-    met = staged(met, "blocks")
-    close = met.where(F.col("off") <= MOST_BITS).select(F.col("key").alias("a"), F.col("first").alias("b"))
-    far = met.where(F.col("off") > MOST_BITS).select("block", F.col("key").alias("a"), F.col("simhash").alias("h_a"))
-    other = met.select("block", F.col("key").alias("b"), F.col("simhash").alias("h_b"))
-    rest = far.join(
-        other,
-        (far["block"] == other["block"])
-        & (F.col("a") != F.col("b"))
-        & (_differing(F.col("h_a"), F.col("h_b")) <= MOST_BITS),
-    ).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return close.union(rest).distinct()
+
+
+def _links(places: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all lines with close SimHashes and a high edit similarity."""
+    hashes = places.where("simhash IS NOT NULL").groupBy("key", "simhash").agg(F.count("*").alias("n"))
+    blocked = staged(_blocked(hashes), "blocks")
+    near = blocked.where((F.col("id") != F.col("origin")) & (F.col("off") <= ORIGIN_BITS))
+    tried = staged(
+        near.select(F.greatest("id", "origin").alias("a"), F.least("id", "origin").alias("b")).distinct(), "tried"
+    )
+    links = staged(_verified(tried, places, docs, percent), "verified")
+    groups = connected_groups(links)
+    members = blocked.join(groups, blocked["id"] == groups["item"], "left").select(
+        "block", "id", F.coalesce("group", "id").alias("group")
+    )
+    bits = hashes.select(F.col("key").alias("id"), "simhash")
+    across = pairs_across(members, "block", bits, _differing(F.col("simhash_a"), F.col("simhash_b")) <= MOST_BITS)
+    across = staged(across.join(tried, ["a", "b"], "leftanti"), "across")
+    return links.unionByName(_verified(across, places, docs, percent))
 
 
 def _as_characters(line: Column) -> Column:
@@ -113,10 +131,16 @@ def _as_characters(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Those pairs that agree in ``percent`` of the longer line's words, by edit distance."""
-    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
-    keyed = lines.select(F.xxhash64("norm").alias("key"), "norm").join(lookup(wanted), "key", "leftsemi")
+def _verified(pairs: DataFrame, places: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those pairs that agree in ``percent`` of the longer line's words, by edit distance.
+
+    Each line's words are read from one document that holds it.
+    """
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = staged(places.join(keys, "key").groupBy("key").agg(F.min("doc").alias("doc")), "wanted")
+    holders = staged(wanted.select("doc").distinct(), "holders")
+    lines = _lines(docs.join(lookup(holders), "doc", "leftsemi"), 1)
+    keyed = lines.select(F.xxhash64("norm").alias("key"), "doc", "norm").join(lookup(wanted), ["key", "doc"], "leftsemi")
     texts = staged(keyed.select("key", _as_characters(F.col("norm")).alias("words")).distinct(), "lines")
     left = texts.select(F.col("key").alias("a"), F.col("words").alias("x"))
     right = texts.select(F.col("key").alias("b"), F.col("words").alias("y"))
@@ -141,9 +165,7 @@ def drop_repeated_lines(
     slim = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     lines = _lines(slim, min_words)
     places = staged(_simhashes(lines), "simhashes")
-    hashes = places.where("simhash IS NOT NULL").groupBy("key", "simhash").agg(F.count("*").alias("n"))
-    links = _verified(staged(_candidates(hashes), "close"), lines, percent)
-    groups = staged(connected_groups(links), "groups")
+    groups = staged(connected_groups(_links(places, slim, percent)), "groups")
     placed = staged(
         places.join(groups, F.col("key") == F.col("item"), "left")
         .select(F.coalesce("group", "key").alias("group"), "doc", "line_no"),
@@ -156,7 +178,8 @@ def drop_repeated_lines(
     lost = lost.select(F.col("doc").alias("__doc"), F.col("lost").alias("__lost"))
     kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("__lost", i))
     text = F.when(F.col("__lost").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return docs.join(lost, docs[id_col] == lost["__doc"], "left").withColumn(text_col, text).select(*docs.columns)
+    # The lists of lost lines grow with the corpus, so they are never sent to every executor.
+    return docs.join(lost.hint("merge"), docs[id_col] == lost["__doc"], "left").withColumn(text_col, text).select(*docs.columns)
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

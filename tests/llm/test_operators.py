@@ -73,6 +73,27 @@ def test_lines_stay_once(spark):
     assert found[2].endswith(prose(9, 3))
 
 
+def test_variants_of_a_common_line_leave_one(spark):
+    line = prose(60, 1).split()
+    variants = [" ".join(line[:k] + [f"changed{k}"] + line[k + 1 :]) for k in range(60)]
+    apart = [prose(60, 100 + k) for k in range(20)]
+    texts = [" ".join(line)] * 3 + variants + apart
+    found = [r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()]
+    assert found[0] == texts[0] and found[1:3] == ["", ""] and found[63:] == apart
+    assert sum(bool(t) for t in found[3:63]) <= 6  # variants whose SimHash lies far from all others
+
+
+def test_pairs_across_groups_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    group, value = rng.integers(0, 4, 40).tolist(), rng.integers(0, 9, 40).tolist()
+    held = sorted({(int(k), int(i)) for k, i in zip(rng.integers(0, 6, 120), rng.integers(0, 40, 120))})
+    members = spark.createDataFrame([(k, i, group[i]) for k, i in held], "key int, id int, group int")
+    details = spark.createDataFrame(list(enumerate(value)), "id int, value int")
+    found = linked.pairs_across(members, "key", details, F.abs(F.col("value_a") - F.col("value_b")) <= 2).collect()
+    expected = {(a, b) for k, a in held for l, b in held if k == l and a > b and group[a] != group[b] and abs(value[a] - value[b]) <= 2}
+    assert len(found) == len(expected) and {(r["a"], r["b"]) for r in found} == expected
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, [prose(20, k) for k in range(3000)])
     planned = source_mix.planned_mix(docs).groupBy("source").agg(
