@@ -1,125 +1,120 @@
 """Removal of repeated and nearly repeated lines across a corpus, with SQL functions only.
 
 Lines are compared in lower case and without blanks around them.  Equal ones are
-copies.  Different ones are linked if their 64-bit SimHashes are close and their edit
-similarity, counted in words, is high enough.  Of each connected group one occurrence
-stays.
-
-Of five blocks of a SimHash at least two are equal when three bits differ, so the ten
-pairs of blocks propose every link of at most three bits.  Within a pair of blocks each
-line is first compared with the commonest one there, the likely origin of the others,
-even if a few more bits differ.  After that only lines that are still in different
-groups are compared with each other.
+copies.  Different ones are linked if their edit similarity,
+counted in words, is high enough.  Of each connected group one occurrence stays.
+
+Few edits leave some words in a row untouched: of two lines that agree in 80 percent, at
+least three.  So a line is marked by the hashes of its runs of three words, the smallest
+MARKS of them if there are more, and lines that share a mark are candidates.  A line is
+first compared with the commonest one of its marks, the likely origin of the others.
+After that only lines that are still in different groups are compared with each other.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.linked import connected_groups, pairs_across
 from shoplake.llm.staging import lookup, read_corpus, staged
 
-#: Bits in which two SimHashes may differ.
-MOST_BITS = 3
+#: Marks of a line.  Lines of up to 14 words are marked by all their runs.  Of longer pairs
+#: at the limit of 80 percent, at most 3 in a thousand share no mark, even if the edits are
+#: spread so evenly that they spare as few runs as they can.
+MARKS = 12
+
 
-#: Bits in which a line may differ from the commonest one of its block.  Unrelated lines of
-#: one block differ in 19 bits on average, and in 10 or fewer about 3 times in a thousand.
-ORIGIN_BITS = 10
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc, line_no, norm`` of all lines that are not blank."""
+    split = docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+    return split.select("doc", "line_no", F.trim("line").alias("norm")).where(F.col("norm").rlike(r"\S"))
 
-#: First bit and length of the blocks of a SimHash.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
-#: So many sums hold three counters of 21 bits each, one for every bit of a SimHash.
-SUMS = 22
-LONGEST = 1 << 20
+def _runs(words: str, length: int) -> str:
+    """SQL for the hashes of all runs of ``length`` words, from an array of hashed words."""
+    following = "".join(f", {words}[i + {k}]" for k in range(1, length))
+    return f"transform(slice({words}, 1, greatest(size({words}) - {length - 1}, 0)), (h, i) -> xxhash64(h{following}, {length}))"
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc, line_no, norm`` of lines with enough words to tell them apart."""
-    split = docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-    return split.select("doc", "line_no", F.trim("line").alias("norm")).where(
-        F.size(F.split("norm", " ")) >= min_words
+def _sketches(lines: DataFrame, min_words: int, percent: int) -> DataFrame:
+    """``key, doc, line_no, size, even, odd, marks`` of lines with at least ``min_words`` words.
+
+    ``even`` and ``odd`` have a bit set for every word.  An edit changes two bits at most, so
+    they rule out most lines that only share a phrase, and never a true link.
+    """
+    run = max(1, min(3, percent // max(1, 100 - percent) - 1))
+    size = F.expr("length(norm) - length(replace(norm, ' ', '')) + 1")
+    words = lines.where(size >= min_words).select(
+        F.xxhash64("norm").alias("key"), "doc", "line_no", F.expr("transform(split(norm, ' '), w -> xxhash64(w))").alias("words")
+    )
+    # One edit in the middle of a very short line leaves only shorter runs.
+    runs = _runs("words", run)
+    if run > 1:
+        runs = f"CASE WHEN size(words) < {2 * run} THEN concat({runs}, {_runs('words', run - 1)}) ELSE {runs} END"
+    bits = "aggregate(words, 0L, (bits, h) -> bits | shiftleft(shiftright({}, 6) & 1L, CAST(h & 63 AS INT)))"
+    return words.select(
+        "key",
+        "doc",
+        "line_no",
+        F.size("words").alias("size"),
+        F.expr(bits.format("~h")).alias("even"),
+        F.expr(bits.format("h")).alias("odd"),
+        F.expr(f"slice(sort_array(array_distinct({runs})), 1, {MARKS})").alias("marks"),
     )
 
 
-def _simhashes(lines: DataFrame) -> DataFrame:
-    """``key, doc, line_no, simhash`` of every line: each bit is the majority of its words' hash bits.
+def _allowed(a: Column, b: Column, percent: int) -> Column:
+    """Edits that two lines of so many words may be apart."""
+    return F.floor(F.greatest(a, b) * (100 - percent) / 100)
 
-    Every different word counts once: else lines would look alike by their commonest words.
-    ``key`` is a hash of the normalised line and stands for it from here on.
 
-    A word adds its hash bits to counters packed into long sums, so a line's words are
-    combined on their task and cost one short row.  A line of LONGEST words or more would
-    overflow the counters; its SimHash is null and only exact copies of it are found.
-    """
-    keyed = lines.select(F.xxhash64("norm").alias("key"), "doc", "line_no", "norm")
-    split = F.split("norm", " ")
-    words = keyed.select(
-        "key", "doc", "line_no", F.explode_outer(F.when(F.size(split) < LONGEST, F.array_distinct(split))).alias("word")
-    )
-    words = words.select("key", "doc", "line_no", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("h"))
-    spread, lowest = F.lit(1 | 1 << 20 | 1 << 40), F.lit(1 | 1 << 21 | 1 << 42)
-    sums = [
-        F.sum((F.shiftrightunsigned("h", 3 * k).bitwiseAND(F.lit(7)) * spread).bitwiseAND(lowest)).alias(f"s{k}")
-        for k in range(SUMS)
-    ]
-    counted = words.groupBy("key", "doc", "line_no").agg(F.count("h").alias("n"), *sums)
-    # Lifts a counter of more than half the words, and no other, to 2 ** 20 or above.
-    lift = (F.lit((1 << 20) - 1) - F.shiftright("n", 1)) * lowest
-    simhash = F.lit(0).cast("long")
-    for k in range(SUMS):
-        most = F.shiftrightunsigned(F.col(f"s{k}") + F.col("lift"), 20).bitwiseAND(lowest)
-        bits = most.bitwiseOR(F.shiftrightunsigned(most, 20)).bitwiseOR(F.shiftrightunsigned(most, 40))
-        simhash = simhash.bitwiseOR(F.shiftleft(bits.bitwiseAND(F.lit(7)), 3 * k))
-    return counted.withColumn("lift", lift).select("key", "doc", "line_no", simhash.alias("simhash"))
-
-
-def _differing(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b))
-
-
-def _blocked(hashes: DataFrame) -> DataFrame:
-    """``block, id, simhash, origin, off`` of lines that share a pair of blocks with another line.
-
-    ``origin`` is the commonest line of the block and ``off`` the bits that differ from it.
-    """
-    blocks = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << bits) - 1)) for at, bits in BLOCKS]
-    pairs = [
-        F.shiftleft(F.shiftleft(blocks[i], 13).bitwiseOR(blocks[j]), 4).bitwiseOR(F.lit(k))
-        for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
-    ]
-    blocked = hashes.select(F.col("key").alias("id"), "simhash", "n", F.explode(F.array(*pairs)).alias("block"))
-    order = Window.partitionBy("block").orderBy(F.desc("n"), "id")
+def _alike(percent: int) -> Column:
+    """Whether the sizes and words of two sketches allow a link."""
+    allowed = _allowed(F.col("size_a"), F.col("size_b"), percent)
+    differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ("even", "odd"))
+    return (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (differing <= 2 * allowed)
+
+
+def _marked(sketches: DataFrame) -> DataFrame:
+    """``mark, id, origin`` of lines that share a mark; ``origin`` is the commonest line with it."""
+    marked = sketches.select(F.col("key").alias("id"), "n", F.explode("marks").alias("mark"))
+    order = Window.partitionBy("mark").orderBy(F.desc("n"), "id")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        blocked.withColumn("origin", F.first("id").over(so_far))
-        .withColumn("off", _differing(F.col("simhash"), F.first("simhash").over(so_far)))
+        marked.withColumn("origin", F.first("id").over(so_far))
         .withColumn("next", F.lead("id").over(order))
-        .where("id <> origin OR next IS NOT NULL")
-        .select("block", "id", "simhash", "origin", "off")
+        .where("id <> origin OR next <> id")
+        .select("mark", "id", "origin")
     )
 
 
-def _links(places: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all lines with close SimHashes and a high edit similarity."""
-    hashes = places.where("simhash IS NOT NULL").groupBy("key", "simhash").agg(F.count("*").alias("n"))
-    blocked = staged(_blocked(hashes), "blocks")
-    near = blocked.where((F.col("id") != F.col("origin")) & (F.col("off") <= ORIGIN_BITS))
-    tried = staged(
-        near.select(F.greatest("id", "origin").alias("a"), F.least("id", "origin").alias("b")).distinct(), "tried"
-    )
-    links = staged(_verified(tried, places, docs, percent), "verified")
+def _links(keys: DataFrame, lines: DataFrame, docs: DataFrame, min_words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all different lines with a high edit similarity.
+
+    ``keys`` has ``key, n, head``: how often each line occurs, and where first.
+    """
+    # A copied line is sketched once, where it stands first.
+    copied = staged(keys.where("n > 1"), "copied")
+    sketches = _sketches(lines, min_words, percent).join(lookup(copied), "key", "left")
+    sketches = sketches.where(F.col("head").isNull() | (F.col("head") == F.struct("doc", "line_no")))
+    sketches = staged(sketches.select("key", F.coalesce("n", F.lit(1)).alias("n"), "size", "even", "odd", "marks"), "sketches")
+    marked = staged(_marked(sketches), "marked")
+    details = sketches.select(F.col("key").alias("id"), "size", "even", "odd")
+    side = lambda s: details.select(*(F.col(c).alias(f"{c}_{s}") for c in details.columns))
+
+    shared = marked.where("id <> origin").groupBy("id", "origin").agg(F.count("*").alias("marks"))
+    nearest = shared.groupBy(F.col("id").alias("id_a")).agg(F.max_by("origin", F.struct("marks", "origin")).alias("id_b"))
+    near = nearest.join(side("a"), "id_a").join(side("b"), "id_b").where(_alike(percent))
+    tried = staged(near.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "tried")
+    links = staged(_verified(tried, keys, docs, percent), "verified")
     groups = connected_groups(links)
-    members = blocked.join(groups, blocked["id"] == groups["item"], "left").select(
-        "block", "id", F.coalesce("group", "id").alias("group")
+    members = marked.join(groups, marked["id"] == groups["item"], "left").select(
+        "mark", "id", F.coalesce("group", "id").alias("group")
     )
-    bits = hashes.select(F.col("key").alias("id"), "simhash")
-    across = pairs_across(members, "block", bits, _differing(F.col("simhash_a"), F.col("simhash_b")) <= MOST_BITS)
+    across = pairs_across(members, "mark", details, _alike(percent))
     across = staged(across.join(tried, ["a", "b"], "leftanti"), "across")
-    return links.unionByName(_verified(across, places, docs, percent))
+    return links.unionByName(_verified(across, keys, docs, percent))
 
 
 def _as_characters(line: Column) -> Column:
@@ -131,15 +126,15 @@ def _as_characters(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
 
 
-def _verified(pairs: DataFrame, places: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, keys: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those pairs that agree in ``percent`` of the longer line's words, by edit distance.
 
-    Each line's words are read from one document that holds it.
+    Each line's words are read from the first document that holds it.
     """
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = staged(places.join(keys, "key").groupBy("key").agg(F.min("doc").alias("doc")), "wanted")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = staged(keys.join(compared, "key").select("key", "head.doc"), "wanted")
     holders = staged(wanted.select("doc").distinct(), "holders")
-    lines = _lines(docs.join(lookup(holders), "doc", "leftsemi"), 1)
+    lines = _lines(docs.join(lookup(holders), "doc", "leftsemi"))
     keyed = lines.select(F.xxhash64("norm").alias("key"), "doc", "norm").join(lookup(wanted), ["key", "doc"], "leftsemi")
     texts = staged(keyed.select("key", _as_characters(F.col("norm")).alias("words")).distinct(), "lines")
     left = texts.select(F.col("key").alias("a"), F.col("words").alias("x"))
@@ -155,7 +150,7 @@ def drop_repeated_lines(
     """``docs`` without lines that repeat or nearly repeat an earlier line of the corpus.
 
     Earlier means a smaller ``id_col``, then a smaller line number.  Lines of fewer than
-    ``min_words`` words always stay: they are too short to tell a copy from a coincidence.
+    ``min_words`` words always stay.
     ``text_col`` gets the lines that stay, joined by line feeds; all other columns and
     every row stay, so a document of repeated lines only is left with an empty text.
 
@@ -163,17 +158,17 @@ def drop_repeated_lines(
     the lines they lose, and rows without an id keep all their lines.
     """
     slim = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
-    lines = _lines(slim, min_words)
-    places = staged(_simhashes(lines), "simhashes")
-    groups = staged(connected_groups(_links(places, slim, percent)), "groups")
-    placed = staged(
-        places.join(groups, F.col("key") == F.col("item"), "left")
-        .select(F.coalesce("group", "key").alias("group"), "doc", "line_no"),
-        "placed",
-    )
+    lines = _lines(slim).where(F.size(F.split("norm", " ")) >= min_words)
+    places = staged(lines.select(F.xxhash64("norm").alias("key"), "doc", "line_no"), "places")
     place = F.struct("doc", "line_no")
-    heads = placed.groupBy("group").agg(F.count("*").alias("n"), F.min(place).alias("head")).where("n > 1")
-    repeats = placed.join(staged(heads.drop("n"), "heads"), "group").where(place != F.col("head"))
+    keys = staged(places.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("head")), "keys")
+    groups = staged(connected_groups(_links(keys, lines, slim, min_words, percent)), "groups")
+    # The first place of each group of linked lines, and of each copied line without links.
+    linked = staged(keys.join(groups, F.col("key") == F.col("item")).select("key", "group", "head"), "linked")
+    first = linked.groupBy("group").agg(F.min("head").alias("head"))
+    heads = linked.drop("head").join(first, "group").select("key", "head")
+    heads = heads.unionByName(keys.where("n > 1").join(linked, "key", "leftanti").select("key", "head"))
+    repeats = places.join(staged(heads, "heads"), "key").where(place != F.col("head"))
     lost = staged(repeats.groupBy("doc").agg(F.collect_set("line_no").alias("lost")), "lost")
     lost = lost.select(F.col("doc").alias("__doc"), F.col("lost").alias("__lost"))
     kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("__lost", i))

@@ -70,7 +70,23 @@ def test_lines_stay_once(spark):
     texts = [f"{line}\nshort line", f"{other}\n {line.upper()}\nshort line", f"{near}\n{prose(9, 3)}"]
     found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
     assert found[0] == texts[0] and found[1] == f"{other}\nshort line"
-    assert found[2].endswith(prose(9, 3))
+    assert found[2] == prose(9, 3)
+
+
+def test_near_lines_are_found_up_to_the_limit(spark):
+    rng = np.random.default_rng(8)
+    lines, near = [], []
+    for k in range(400):
+        words = prose(int(rng.integers(10, 61)), 1000 + k).split()
+        changed = list(words)
+        for at in rng.choice(len(words), rng.integers(1, len(words) // 5 + 1) if k % 2 else len(words) // 5, replace=False):
+            changed[at] = f"changed{k}x{at}"
+        lines.append(" ".join(words))
+        near.append(" ".join(changed))
+    far = [" ".join(f"other{k}x{i}" if i % 4 == 0 else w for i, w in enumerate(line.split())) for k, line in enumerate(lines[:50])]
+    found = [r["text"] for r in line_dedup.drop_repeated_lines(table(spark, lines + near + far)).orderBy("doc_id").collect()]
+    assert found[:400] == lines and found[800:] == far
+    assert sum(not t for t in found[400:800]) >= 396
 
 
 def test_variants_of_a_common_line_leave_one(spark):
@@ -79,8 +95,7 @@ def test_variants_of_a_common_line_leave_one(spark):
     apart = [prose(60, 100 + k) for k in range(20)]
     texts = [" ".join(line)] * 3 + variants + apart
     found = [r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()]
-    assert found[0] == texts[0] and found[1:3] == ["", ""] and found[63:] == apart
-    assert sum(bool(t) for t in found[3:63]) <= 6  # variants whose SimHash lies far from all others
+    assert found[0] == texts[0] and found[1:63] == [""] * 62 and found[63:] == apart
 
 
 def test_pairs_across_groups_match_brute_force(spark):
