@@ -1,7 +1,7 @@
 """Removal of repeated and nearly repeated lines across a corpus, with SQL functions only.
 
 Lines are compared in lower case and without blanks around them.  Equal ones are
-copies.  Different ones are linked if their edit similarity,
+copies, whatever their length.  Different ones are linked if their edit similarity,
 counted in words, is high enough.  Of each connected group one occurrence stays.
 
 Few edits leave some words in a row untouched: of two lines that agree in 80 percent, at
@@ -150,7 +150,7 @@ def drop_repeated_lines(
     """``docs`` without lines that repeat or nearly repeat an earlier line of the corpus.
 
     Earlier means a smaller ``id_col``, then a smaller line number.  Lines of fewer than
-    ``min_words`` words always stay.
+    ``min_words`` words go only if they are exact copies, and blank lines always stay.
     ``text_col`` gets the lines that stay, joined by line feeds; all other columns and
     every row stay, so a document of repeated lines only is left with an empty text.
 
@@ -158,7 +158,7 @@ def drop_repeated_lines(
     the lines they lose, and rows without an id keep all their lines.
     """
     slim = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
-    lines = _lines(slim).where(F.size(F.split("norm", " ")) >= min_words)
+    lines = _lines(slim)
     places = staged(lines.select(F.xxhash64("norm").alias("key"), "doc", "line_no"), "places")
     place = F.struct("doc", "line_no")
     keys = staged(places.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("head")), "keys")

@@ -35,7 +35,8 @@ def test_odd_and_empty_tables(spark, texts):
     docs = table(spark, texts)
     assert quality_rules.keep_good_documents(docs).count() == 0
     same = line_dedup.drop_repeated_lines(docs)
-    assert same.columns == docs.columns and sorted(same.collect(), key=str) == sorted(docs.collect(), key=str)
+    once = docs.withColumn("text", F.when(F.col("doc_id") == 4, "").otherwise(F.col("text")))  # the second "one"
+    assert same.columns == docs.columns and sorted(same.collect(), key=str) == sorted(once.collect(), key=str)
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert found == {i: 3 if i == 4 else i for i in range(len(texts))}
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
@@ -69,10 +70,16 @@ def test_lines_stay_once(spark):
     near = line.replace(line.split()[5], "changed", 1)
     texts = [f"{line}\nshort line", f"{other}\n {line.upper()}\nshort line", f"{near}\n{prose(9, 3)}"]
     found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
-    assert found[0] == texts[0] and found[1] == f"{other}\nshort line"
+    assert found[0] == texts[0] and found[1] == other
     assert found[2] == prose(9, 3)
 
 
+def test_short_copies_go_and_blank_lines_stay(spark):
+    texts = ["Menu\n\nnext page\n\nmenu ", "next page\n\none more line", "next pages\n menu"]
+    found = [r["text"] for r in line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()]
+    assert found == ["Menu\n\nnext page\n", "\none more line", "next pages"]
+
+
 def test_near_lines_are_found_up_to_the_limit(spark):
     rng = np.random.default_rng(8)
     lines, near = [], []
