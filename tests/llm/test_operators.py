@@ -164,9 +164,25 @@ def test_perplexity_tells_noise(spark):
     docs = table(spark, texts)
     found = perplexity.judged_by_perplexity(docs, docs.where("doc_id < 50").select("doc_id"))
     assert {r["doc_id"] for r in found.where("kept").collect()} == set(range(60))
-    grams = perplexity.corpus_grams(docs.select("text", F.lit(True).alias("trusted")))
-    chances = perplexity.log_probabilities(grams).withColumn("context", F.shiftrightunsigned("gram", perplexity.CHAR))
-    assert chances.groupBy("context").agg(F.sum(F.exp("log_p")).alias("p")).agg(F.max("p")).first()[0] <= 1 + 1e-9
+    grams = perplexity.corpus_grams(docs.select("text", F.lit(True).alias("trusted"), (F.col("doc_id") % 2).alias("model")))
+    chances = perplexity.log_probabilities(grams)
+    assert chances.groupBy("ab").agg(F.sum(F.exp("log_p")).alias("p")).agg(F.max("p")).first()[0] <= 1 + 1e-9
+
+
+def test_perplexity_tells_word_order(spark):
+    rng = np.random.default_rng(4)
+    follows = rng.integers(0, len(WORDS), (len(WORDS), 3))
+    texts = []
+    for _ in range(400):  # made-up language: three words can follow each word
+        at = [int(rng.integers(len(WORDS)))]
+        while len(at) < 100:
+            at.append(int(follows[at[-1], rng.integers(3)]))
+        texts.append([WORDS[k] for k in at])
+    shuffled = [list(rng.permutation(t)) for t in texts[300:]]
+    docs = table(spark, [" ".join(t) for t in texts + shuffled])
+    found = perplexity.judged_by_perplexity(docs, docs.where("doc_id < 300").select("doc_id"))
+    kept = {r["doc_id"] for r in found.where("kept").collect()}
+    assert len(kept & set(range(300, 400))) >= 95 and not kept & set(range(400, 500))
 
 
 def test_length_report_answers_every_limit(spark):
