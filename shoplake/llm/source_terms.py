@@ -27,11 +27,8 @@ from shoplake.llm.wordhash import Texts, chunks, mixed
 SHARD_WORDS = 1_000
 PASS_WORDS = 4_000_000
 
-#: Table rows that a task adds up before it hands them to Spark.
-TASK_ROWS = 1_000_000
-
-#: Slots that a task counts in at a time, over all sources.
-TASK_SLOTS = 8_000_000
+#: Counts that a task holds before it adds them up.  If more than half are left, Spark gets them.
+TASK_ROWS = 2_000_000
 
 # A word is a run of ASCII letters and characters beyond ASCII; only A-Z are lower-cased.
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -208,16 +205,25 @@ def _recounted(docs: DataFrame, hashes: _Slots) -> DataFrame:
         hashes = shared.value
         size = len(hashes.seeds)
         shard_of = np.repeat(np.arange(len(hashes.sizes)), hashes.sizes)
-        counts: dict[tuple[str, str], np.ndarray] = {}
+        held: dict[tuple[str, str], list[tuple[np.ndarray, np.ndarray]]] = {}
+        rows = 0
 
-        def emptied() -> Iterator[pa.RecordBatch]:
-            for (lang, source), row in counts.items():
+        def add_up() -> int:
+            """Count each source's slots in one dense row, and keep those above 0."""
+            for key, parts in held.items():
+                slots, n = (np.concatenate(arrays) for arrays in zip(*parts))
+                row = np.bincount(slots, n, size)
                 at = np.flatnonzero(row)
+                held[key] = [(at, row[at].astype(np.int64))]
+            return sum(len(parts[0][0]) for parts in held.values())
+
+        def handed_over() -> Iterator[pa.RecordBatch]:
+            for (lang, source), [(at, n)] in held.items():
                 shard = shard_of[at]
                 columns = [pa.repeat(lang, len(at)), pa.repeat(source, len(at)), pa.array((shard + hashes.first).astype(np.int32))]
-                columns += [pa.array((at - hashes.starts[shard]).astype(np.int32)), pa.array(row[at])]
+                columns += [pa.array((at - hashes.starts[shard]).astype(np.int32)), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "shard", "slot", "n"])
-            counts.clear()
+            held.clear()
 
         for batch in batches:
             lang, langs = _codes(batch.column(0))
@@ -237,12 +243,15 @@ def _recounted(docs: DataFrame, hashes: _Slots) -> DataFrame:
                 groups, places = np.unique(cells // size, return_index=True)
                 for g, begin, end in zip(groups.tolist(), places.tolist(), [*places[1:].tolist(), len(cells)]):
                     key = langs[g // len(sources)], sources[g % len(sources)]
-                    if key not in counts:
-                        if (len(counts) + 1) * size > max(TASK_SLOTS, size):
-                            yield from emptied()
-                        counts[key] = np.zeros(size, np.int64)
-                    counts[key][cells[begin:end] % size] += n[begin:end]
-        yield from emptied()
+                    held.setdefault(key, []).append((cells[begin:end] - g * size, n[begin:end]))
+                rows += len(cells)
+                if rows > TASK_ROWS:
+                    rows = add_up()
+                    if rows > TASK_ROWS // 2:
+                        yield from handed_over()
+                        rows = 0
+        add_up()
+        yield from handed_over()
 
     return docs.mapInArrow(run, "lang string, source string, shard int, slot int, n long")
 

@@ -91,7 +91,6 @@ def test_source_divergence_matches_plain_counting(spark, monkeypatch, pass_words
     monkeypatch.setattr(source_terms, "PASS_WORDS", pass_words)
     monkeypatch.setattr(source_terms, "SHARD_WORDS", 10)
     monkeypatch.setattr(source_terms, "TASK_ROWS", 50)
-    monkeypatch.setattr(source_terms, "TASK_SLOTS", 60)
     rng = np.random.default_rng(5)
     words = [f"{a}{b}é" if k % 3 else f"{a}{b.upper()}" for k, a in enumerate("abcdefghij") for b in "klmnopqrst"]
     rows = [(k, " ".join(rng.choice(words, 30)) + "-x1y", "en" if k % 3 else "de", f"s{k % 4}") for k in range(120)] + ODD
