@@ -1,53 +1,29 @@
 """Loading jobs: landing files, the catalogue, and the stored warehouse tables.
 
-These jobs write.  Every table goes through ``sources.store.TableStore`` under
-the cluster's shared folder, so a table is only replaced after its new
-contents are completely written, and a rerun after a stop neither loses nor
-repeats rows.  The store of a data folder lives at
-``<spark.checkpoint.dir>/shoplake/<digest of the data folder>``.
-
-Only small per-file verdicts are collected on the driver (one row per file);
-all rows are parsed, validated and written by the executors.
+These jobs write tables into the database that ``sources.saved`` names for the data
+folder.  A table is only replaced after its new contents are completely written,
+and files and months are partitions, so a load touches no others and a rerun after a
+stop neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplake.operators import catalog as cat
 from shoplake.operators import conform, dedup, enrich
 from shoplake.plans import warehouse as wh
-from shoplake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
-from shoplake.session import shared_folder
-from shoplake.sources import csv_files, landing, tables
-from shoplake.sources.store import TableStore
-
-MERGED = "merged"
-CLEANED = "cleaned"
-WAREHOUSE = "warehouse"
-CATALOGUE = "catalogue"
-CATALOGUE_VERDICTS = "catalogue_verdicts"
-LANDING_VERDICTS = "landing_verdicts"
-
-VERDICT_SCHEMA = T.StructType(
-    [
-        T.StructField("source_table", T.StringType()),
-        T.StructField("rows_loaded", T.LongType()),
-        T.StructField("rows_invalid", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
+from shoplake.schemas import EVENT_COLUMNS
+from shoplake.session import materialize
+from shoplake.sources import landing, saved, tables
+
+VERDICT_COLUMNS = ["source_table", "rows_loaded", "rows_invalid", "status"]
 
 
-def store_for(spark: SparkSession, folder: str) -> TableStore:
-    """The table store of one data folder, under the cluster's shared folder."""
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return TableStore(spark, f"{shared_folder(spark)}/shoplake/{digest}")
+def table_name(spark: SparkSession, folder: str, table: str) -> str:
+    """A written table of a data folder, with its database."""
+    return f"{saved.database(spark, folder)}.{table}"
 
 
 # ---------------------------------------------------------------------------
@@ -97,76 +73,31 @@ def load_event_file(spark: SparkSession, folder: str, file_name: str | None = No
     return typed.where(F.col("file_name") == F.lit(file_name)).select(*EVENT_COLUMNS)
 
 
-def _verdicts_of(lines: DataFrame):
+def load_lines(lines: DataFrame, months: str) -> DataFrame:
+    """Load files given as ``file_name, line_no, line`` into the table ``months``; return the verdicts.
+
+    Each file that loads becomes the partition of its name and replaces an earlier one.
+    """
     typed = landing.typed_fields(landing.landing_fields(lines))
-    verdicts = landing.file_verdicts(lines, typed)
-    return typed, verdicts, verdicts.collect()
+    verdicts = materialize(landing.file_verdicts(lines, typed))
+    saved.overwrite_partitions(landing.loaded_rows(typed, verdicts), months, "source_table")
+    return verdicts.select(*VERDICT_COLUMNS)
 
 
-def _verdict_frame(spark: SparkSession, rows) -> DataFrame:
-    data = [(r["source_table"], r["rows_loaded"], r["rows_invalid"], r["status"]) for r in rows]
-    return spark.createDataFrame(data, VERDICT_SCHEMA)
+def rows_of_loaded(months: str, verdicts: DataFrame) -> DataFrame:
+    """The rows in ``months`` of the files that the verdicts say have loaded any."""
+    return saved.of_partitions(saved.read(verdicts.sparkSession, months), verdicts.where("rows_loaded > 0"), "source_table")
 
 
 def ingest_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load each landing .csv file as its own monthly table, all or nothing.
 
-    Valid files are written in a single job, one table per file named by its
-    stem.  A file delivered again replaces its table; a rejected file's table
-    keeps whatever it held before.  Returns the
-    per-file verdicts, which are also written.
-    """
-    return _ingest(spark, folder)[3]
-
-
-def _ingest(spark: SparkSession, folder: str):
-    return ingest_lines(spark, tables.event_files(spark, folder), store_for(spark, folder))
-
-
-def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore):
-    """Load files given as ``file_name, line_no, line`` rows into ``store``.
-
-    Returns (typed lines, verdicts, verdict rows, written verdicts).
+    A file's table is the partition of its name in ``landing_months``.  A file delivered
+    again replaces its table; a rejected file's table keeps whatever it held before.
+    Returns the verdict per file, which is also written.
     """
-    typed, verdicts, rows = _verdicts_of(lines)
-    to_load = {r["source_table"]: r["rows_loaded"] for r in rows if r["status"] == "loaded"}
-    store.replace_partitions(
-        landing.loaded_rows(typed, verdicts), "source_table", to_load, prefix="landing_tables"
-    )
-    written = store.replace(_verdict_frame(spark, rows), LANDING_VERDICTS)
-    return typed, verdicts, rows, written
-
-
-def ingest_csv_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
-    """Load every ``*.csv`` file directly inside ``folder`` as its own monthly table.
-
-    The same all-or-nothing load as for landing files, reading the files from
-    disk; returns the per-file verdicts, which are also written to ``store``.
-    """
-    return ingest_lines(spark, csv_files.scan_csv_folder(spark, folder), store)[3]
-
-
-def scan_stored_months(spark: SparkSession, folder: str, prefix: str = "data_20") -> DataFrame:
-    """Every stored table whose name starts with the literal ``prefix``, unioned.
-
-    Tables are taken in name order and conformed to the standard event types
-    before the union; repeats stay.
-    """
-    store = store_for(spark, folder)
-    names = store.tables(prefix)
-    if not names:
-        raise ValueError(f"no stored table starts with {prefix!r}")
-    # Each table is read with its own stored types and conformed by the union;
-    # a table committed empty contributes no rows.
-    frames = [spark.read.parquet(*store.current_paths(n)) for n in names if store.current_paths(n)]
-    if not frames:
-        return spark.createDataFrame([], EVENT_SCHEMA)
-    return conform.union_months(frames)
-
-
-def read_landing_table(spark: SparkSession, folder: str, source_table: str) -> DataFrame:
-    """The loaded table of one landing file (empty when the file never loaded)."""
-    return store_for(spark, folder).read(source_table, EVENT_SCHEMA)
+    verdicts = load_lines(tables.event_files(spark, folder), table_name(spark, folder, "landing_months"))
+    return saved.replace(verdicts, table_name(spark, folder, "landing_verdicts"))
 
 
 # ---------------------------------------------------------------------------
@@ -179,16 +110,15 @@ def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
     The loaded catalogue (every record of every loaded file) is written in one
     job and replaces the earlier one only once written.
     """
-    store = store_for(spark, folder)
     records = tables.catalog_rows(spark, folder)
-    store.replace(cat.loaded_records(records), CATALOGUE)
-    return store.replace(cat.catalog_verdicts(records), CATALOGUE_VERDICTS)
+    saved.replace(cat.loaded_records(records), table_name(spark, folder, "catalogue"))
+    return saved.replace(cat.catalog_verdicts(records), table_name(spark, folder, "catalogue_verdicts"))
 
 
 def _loaded_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue, loaded from its files as they are now."""
     ingest_catalog(spark, folder)
-    return store_for(spark, folder).read(CATALOGUE)
+    return spark.table(table_name(spark, folder, "catalogue"))
 
 
 # ---------------------------------------------------------------------------
@@ -197,19 +127,12 @@ def _loaded_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_months(spark: SparkSession, folder: str) -> DataFrame:
     """Write the merged event table M and return it as written."""
-    return store_for(spark, folder).replace(wh.merged(spark, folder), MERGED)
-
-
-def _raw_history(spark: SparkSession, folder: str) -> DataFrame:
-    store = store_for(spark, folder)
-    if not store.exists(MERGED):
-        merge_months(spark, folder)
-    return store.read(MERGED, EVENT_SCHEMA)
+    return saved.replace(wh.merged(spark, folder), table_name(spark, folder, "merged"))
 
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned event table C, cleaned from the merged monthly tables."""
-    return store_for(spark, folder).replace(dedup.clean_events(wh.merged(spark, folder)), CLEANED)
+    return saved.replace(dedup.clean_events(wh.merged(spark, folder)), table_name(spark, folder, "cleaned"))
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,23 +145,22 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalogue = _loaded_catalogue(spark, folder)
     events = dedup.clean_events(wh.merged(spark, folder))
-    return store_for(spark, folder).replace(enrich.enrich_events(events, catalogue), WAREHOUSE)
+    return saved.replace(enrich.enrich_events(events, catalogue), table_name(spark, folder, "warehouse"))
 
 
 def append_new_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the rows of landing files that load to the raw merged table.
+    """Append the rows of landing files that load to the raw event history.
 
-    Merges the monthly tables as they are now, runs the landing load, then appends
-    each loaded file as one segment of the merged table, in one job.  A rerun starts
-    from the monthly tables again, so nothing is appended twice and changed inputs
-    count.  Nothing is deduplicated.
+    The history holds every month and every loaded file as a partition.  Only partitions
+    that are new, or whose input has changed, are written; a rerun writes nothing.  Nothing
+    is deduplicated.
     """
-    store = store_for(spark, folder)
-    merge_months(spark, folder)
-    typed, verdicts, rows, _ = _ingest(spark, folder)
-    loaded = {r["source_table"]: r["rows_loaded"] for r in rows if r["status"] == "loaded"}
-    store.append_partitions(landing.loaded_rows(typed, verdicts), "source_table", MERGED, loaded)
-    return store.read(MERGED, EVENT_SCHEMA)
+    verdicts = ingest_event_files(spark, folder)
+    loaded = rows_of_loaded(table_name(spark, folder, "landing_months"), verdicts)
+    months = conform.monthly_tables(tables.shop_events(spark, folder)).select(*EVENT_COLUMNS, "source_table")
+    loose = conform.conform_loose_month(tables.loose_month(spark, folder)).withColumn("source_table", F.lit(tables.LOOSE_MONTH_TABLE))
+    history = months.unionByName(loose).unionByName(loaded)
+    return saved.sync_partitions(history, table_name(spark, folder, "history"), "source_table").select(*EVENT_COLUMNS)
 
 
 def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +173,7 @@ def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     history = append_new_month(spark, folder)
     catalogue = _loaded_catalogue(spark, folder)
     events = dedup.clean_events(history)
-    return store_for(spark, folder).replace(enrich.enrich_events(events, catalogue), WAREHOUSE)
+    return saved.replace(enrich.enrich_events(events, catalogue), table_name(spark, folder, "warehouse"))
 
 
 # ---------------------------------------------------------------------------

@@ -14,6 +14,7 @@ SHOP_EVENTS = "shop_events"
 LOOSE_MONTH = "loose_month"
 EVENT_FILES = "event_files"
 CATALOG_ROWS = "catalog_rows"
+CSV_FILES = "csv_files"
 
 # The hand-loaded February month carries no source_table; this is its table name.
 LOOSE_MONTH_TABLE = "data_2023_feb"
@@ -43,3 +44,8 @@ def event_files(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Product catalogue records as delivered, tagged by ``source_file``."""
     return read_table(spark, folder, CATALOG_ROWS)
+
+
+def csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole CSV files, one row per delivery: ``delivery_no, path, content``."""
+    return read_table(spark, folder, CSV_FILES)

@@ -1,21 +1,20 @@
 """Streaming jobs: landing files, cleaning and running reports as data arrives.
 
 Every job is a Structured Streaming query with a checkpoint, so a stop and
-restart resumes after the last committed micro-batch; what each micro-batch
-writes is idempotent (replacing a table, or appending a segment at most once),
-so a batch replayed after a crash changes nothing twice.  The jobs of
-``(spark, folder)`` run until everything available has been processed
-(``availableNow``) and return the table the stream maintains; after all input
-has arrived that table equals the result of the batch job.
-
-Sources: the stored tables are read as file streams from their folder, and
-the running reports read the cleaned table the warehouse writes.
+restart resumes after the last committed micro-batch.  What a micro-batch writes
+is the same when it is replayed after a crash: it replaces a table, overwrites its
+files' partitions, or appends rows marked with its number, of which the readers take
+the latest.  So nothing counts twice, and no batch rewrites what earlier ones wrote.
+
+The jobs of ``(spark, folder)`` run until everything available has been processed
+(``availableNow``) and return the table the stream maintains, which then equals the
+result of the batch job.  Their checkpoint and tables belong to the input files as they are:
+a rerun resumes, and changed files start both anew.
 """
 
 from __future__ import annotations
 
-import hashlib
-from typing import Callable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +23,12 @@ from shoplake.operators import conform, dedup
 from shoplake.plans import ingest as jobs
 from shoplake.plans import warehouse as wh
 from shoplake.plans.reports import day_start
-from shoplake.schemas import EVENT_COLUMNS, EVENT_SCHEMA, PURCHASE, SUM_TYPE, VIEW
-from shoplake.sources import landing, tables
-from shoplake.sources.store import APPEND, REPLACE, TableStore, partition_path
+from shoplake.schemas import EVENT_COLUMNS, PURCHASE, SUM_TYPE, VIEW
+from shoplake.sources import saved, tables
 
-SESSION_KEYS = dedup.SESSION_KEYS
+# Keys seen so far are kept on the executors' disks, not in their memory.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # ---------------------------------------------------------------------------
@@ -42,14 +42,20 @@ def run_available(
     output_mode: str = "append",
 ) -> None:
     """Process everything the source holds now, batch by batch, then stop."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    conf = stream.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(on_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -61,7 +67,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    # A stream can't start from the path of a single file, but it can from a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -76,139 +83,96 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(renamed, cond, how)
 
 
-def _checkpoint(store: TableStore, job: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{store.root}/_streams/{job}/{tag}"
+def source_version(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """A text that changes whenever a file of the named tables does."""
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").load(paths)
+    marks = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(files.agg(F.pmod(marks, F.lit(2**62))).first()[0])
+
+
+def _place(spark: SparkSession, folder: str, job: str, names: Sequence[str]) -> tuple[str, str]:
+    """The table and the checkpoint of a job over the named tables as they are now."""
+    database = saved.database(spark, folder)
+    name = f"stream_{job}_{source_version(spark, folder, names)}"
+    return f"{database}.{name}", f"{saved.location(spark, database)}/_checkpoints/{name}"
 
 
 # ---------------------------------------------------------------------------
 # Landing files.
 
-STREAM_VERDICTS = "stream_landing_verdicts"
-
 
-def ingest_landing_stream(lines: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
+def ingest_landing_stream(lines: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Load landing files as their lines arrive, each file all or nothing.
 
-    Each micro-batch parses and validates its files; files that already have
-    a verdict are skipped, so no file is loaded twice after a restart.  A
-    file's table and its verdict are committed in one step, after both are
-    written.  Returns every verdict so far.
+    A file arrives whole in one micro-batch.  Its rows become its partition of ``<table>_months``,
+    and then its verdict is added to ``table``.  Rows count only once there is a
+    verdict, see ``landed_rows``.  Returns every verdict so far.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = store.segments(STREAM_VERDICTS)
-        typed = landing.typed_fields(landing.landing_fields(batch))
-        verdicts = landing.file_verdicts(batch, typed).where(~F.col("source_table").isin(list(seen) or [""]))
-        rows = verdicts.collect()
-        if not rows:
-            return
-        verdict_path = store.stage(
-            verdicts.select(*jobs.VERDICT_SCHEMA.fieldNames()).withColumn("_file", F.col("source_table")),
-            STREAM_VERDICTS,
-            partition_by="_file",
-        )
-        loaded = {r["source_table"]: r["rows_loaded"] for r in rows if r["status"] == "loaded"}
-        table_path = None
-        if any(n > 0 for n in loaded.values()):
-            table_path = store.stage(
-                landing.loaded_rows(typed, verdicts).where(F.col("source_table").isin(list(loaded))),
-                "landing_tables",
-                partition_by="source_table",
-            )
-        entries = [(STREAM_VERDICTS, APPEND, r["source_table"], partition_path(verdict_path, "_file", r["source_table"])) for r in rows]
-        entries += [
-            (t, REPLACE, None, partition_path(table_path, "source_table", t) if n > 0 else None) for t, n in loaded.items()
-        ]
-        store.commit(entries)
+        verdicts = jobs.load_lines(batch, f"{table}_months")
+        saved.append(verdicts.withColumn("_batch", F.lit(batch_id)), table)
 
     run_available(lines, checkpoint, on_batch)
-    return store.read(STREAM_VERDICTS, jobs.VERDICT_SCHEMA).select(*jobs.VERDICT_SCHEMA.fieldNames())
+    return landing_verdicts(lines.sparkSession, table)
 
 
-def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing files loaded as they arrive, with one verdict per .csv file."""
-    store = jobs.store_for(spark, folder)
-    # A landing file's lines may lie in several of the table's files, and it is judged whole.
-    lines = table_stream(spark, folder, tables.EVENT_FILES, files_per_batch=None)
-    return ingest_landing_stream(lines, store, _checkpoint(store, "ingest_landing", folder))
-
-
-# ---------------------------------------------------------------------------
-# Bucketed tables.
+def landing_verdicts(spark: SparkSession, table: str) -> DataFrame:
+    """The last verdict on each file that the stream has seen."""
+    latest = F.max_by(F.struct(*jobs.VERDICT_COLUMNS[1:]), "_batch").alias("_v")
+    return saved.read(spark, table).groupBy("source_table").agg(latest).select("source_table", "_v.*")
 
 
-def _bucket_table(table: str, bucket: int) -> str:
-    return f"{table}.b{bucket:03d}"
+def landed_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of all files that the stream has loaded, with their ``source_table``."""
+    return jobs.rows_of_loaded(f"{table}_months", landing_verdicts(spark, table))
 
 
-def read_bucketed(store: TableStore, table: str, schema=None) -> DataFrame:
-    """All buckets of a bucketed table as one frame."""
-    paths = [p for name in store.tables(f"{table}.b") for p in store.current_paths(name)]
-    if not paths:
-        if schema is None:
-            raise KeyError(f"table {table!r} has no committed data")
-        return store.spark.createDataFrame([], schema)
-    reader = store.spark.read if schema is None else store.spark.read.schema(schema)
-    return reader.parquet(*paths)
+def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files loaded as they arrive, with one verdict per .csv file."""
+    # A landing file's lines may lie in several of the table's files, and it is judged whole.
+    lines = table_stream(spark, folder, tables.EVENT_FILES, files_per_batch=None)
+    return ingest_landing_stream(lines, *_place(spark, folder, "landing", [tables.EVENT_FILES]))
 
 
 # ---------------------------------------------------------------------------
 # Cleaning.
 
-STREAM_RAW = "stream_raw_events"
-STREAM_CLEANED = "stream_cleaned_events"
+SESSION_KEYS = dedup.SESSION_KEYS
 
 
-# The raw history and the cleaned table are kept in this many hash buckets of
-# the cleaning key, so a batch reads and rewrites only the buckets it touches.
-CLEAN_BUCKETS = 64
+def _survivors(log: DataFrame) -> DataFrame:
+    """The rows that the last micro-batch to judge them has kept."""
+    return log.groupBy(*EVENT_COLUMNS).agg(F.max_by("_kept", "_batch").alias("_kept")).where("_kept").drop("_kept")
 
 
-def clean_stream(events: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
+def clean_stream(events: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keep a cleaned table equal to the cleaning rule over all rows received.
 
-    Both the raw history and the cleaned table are split into hash buckets of
-    the cleaning key.  Each micro-batch appends its rows to the raw buckets
-    (once per batch id), then cleans again, from their whole history, only
-    the groups it touches, because a late row can change which neighbours
-    survive.  Only the touched buckets are read and rewritten, in one job and
-    one commit.
+    Each micro-batch adds its rows to the raw history ``<table>_raw``.  A late row can change
+    which of its neighbours survive, so the groups that the batch touches are cleaned again
+    from their whole history.  Only what this changes is added to ``table``: rows that
+    survive from now on, and rows that no longer do.
     """
-    bucket = F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(CLEAN_BUCKETS)).cast("int")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        segment = f"batch-{batch_id:09d}"
-        rows = batch.select(*EVENT_COLUMNS).withColumn("_bucket", bucket)
-        sizes = {r["_bucket"]: r["count"] for r in rows.groupBy("_bucket").count().collect()}
-        if not sizes:
-            return
-        pending = [k for k in sizes if segment not in store.segments(_bucket_table(STREAM_RAW, k))]
-        if pending:
-            folder = store.stage(rows.where(F.col("_bucket").isin(pending)), STREAM_RAW, partition_by="_bucket")
-            store.commit([(_bucket_table(STREAM_RAW, k), APPEND, segment, f"{folder}/_bucket={k}") for k in pending])
-        touched = sorted(sizes)
+        spark = batch.sparkSession
+        raw = f"{table}_raw"
+        saved.append(batch.select(*EVENT_COLUMNS), raw)
         keys = batch.select(*SESSION_KEYS).distinct()
-        history_paths = [p for k in touched for p in store.current_paths(_bucket_table(STREAM_RAW, k))]
-        history = store.spark.read.schema(EVENT_SCHEMA).parquet(*history_paths)
-        recleaned = dedup.clean_events(_key_match(history, keys, SESSION_KEYS, "left_semi"))
-        old_paths = [p for k in touched for p in store.current_paths(_bucket_table(STREAM_CLEANED, k))]
-        merged = recleaned
-        if old_paths:
-            old = store.spark.read.schema(EVENT_SCHEMA).parquet(*old_paths)
-            merged = _key_match(old, keys, SESSION_KEYS, "left_anti").select(*EVENT_COLUMNS).unionByName(recleaned)
-        merged = merged.withColumn("_bucket", bucket)
-        kept = {r["_bucket"]: r["count"] for r in merged.groupBy("_bucket").count().collect()}
-        folder = store.stage(merged, STREAM_CLEANED, partition_by="_bucket")
-        store.commit(
-            [
-                (_bucket_table(STREAM_CLEANED, k), REPLACE, None, f"{folder}/_bucket={k}" if kept.get(k) else None)
-                for k in touched
-            ]
-        )
+        # Rows that a replayed batch adds again are exact copies, which the cleaning removes.
+        now = dedup.clean_events(_key_match(spark.table(raw), keys, SESSION_KEYS, "left_semi"))
+        changes = now.withColumn("_kept", F.lit(True))
+        if spark.catalog.tableExists(table):
+            earlier = spark.table(table).where(F.col("_batch") < batch_id)
+            before = _survivors(_key_match(earlier, keys, SESSION_KEYS, "left_semi"))
+            changes = now.subtract(before).withColumn("_kept", F.lit(True))
+            changes = changes.unionByName(before.subtract(now).withColumn("_kept", F.lit(False)))
+        saved.append(changes.withColumn("_batch", F.lit(batch_id)), table)
 
     run_available(events, checkpoint, on_batch)
-    return read_bucketed(store, STREAM_CLEANED, EVENT_SCHEMA)
+    return _survivors(saved.read(events.sparkSession, table))
 
 
 def merged_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,36 +182,36 @@ def merged_stream(spark: SparkSession, folder: str) -> DataFrame:
     return months.unionByName(loose)
 
 
+EVENT_TABLES = [tables.SHOP_EVENTS, tables.LOOSE_MONTH]
+
+
 def stream_clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table, maintained as monthly rows arrive."""
-    store = jobs.store_for(spark, folder)
-    return clean_stream(merged_stream(spark, folder), store, _checkpoint(store, "clean", folder))
+    return clean_stream(merged_stream(spark, folder), *_place(spark, folder, "cleaned", EVENT_TABLES))
 
 
 # ---------------------------------------------------------------------------
 # Running reports over the cleaned table.
 
 
-def _cleaned_source(spark: SparkSession, folder: str) -> tuple[TableStore, str]:
-    """The folder of the cleaned table, written anew from the tables as they are now."""
-    store = jobs.store_for(spark, folder)
-    jobs.clean_events(spark, folder)
-    paths = store.current_paths(jobs.CLEANED)
-    return store, paths[0]
+def _cleaned_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned events as a stream of files, written once for the tables as they are now."""
+    database, name = _place(spark, folder, "feed", EVENT_TABLES)[0].split(".")
+    written = [t.name for t in spark.catalog.listTables(database, f"{name}_*")]
+    feed = f"{database}.{written[0]}" if written else saved.write_version(wh.cleaned(spark, folder), f"{database}.{name}")
+    return spark.readStream.option("maxFilesPerTrigger", 1).table(feed)
 
 
-def event_mix_stream(events: DataFrame, store: TableStore, checkpoint: str, table: str) -> DataFrame:
+def event_mix_stream(events: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Running row count per event type; each batch rewrites the complete counts."""
     counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("total"))
-    run_available(counts, checkpoint, lambda df, _: store.replace(df, table), output_mode="complete")
-    return store.read(table)
+    run_available(counts, checkpoint, lambda df, _: saved.replace(df, table), output_mode="complete")
+    return events.sparkSession.table(table)
 
 
 def stream_event_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts per event type over the cleaned events."""
-    store, path = _cleaned_source(spark, folder)
-    stream = folder_stream(spark, path, EVENT_SCHEMA)
-    return event_mix_stream(stream, store, _checkpoint(store, "event_mix", path), "stream_event_mix")
+    return event_mix_stream(_cleaned_stream(spark, folder), *_place(spark, folder, "event_mix", EVENT_TABLES))
 
 
 def _paid(events: DataFrame) -> DataFrame:
@@ -256,7 +220,7 @@ def _paid(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue_stream(events: DataFrame, store: TableStore, checkpoint: str, table: str) -> DataFrame:
+def daily_revenue_stream(events: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Running daily revenue and paying shoppers over distinct revenue rows.
 
     Two streaming aggregations share the source: revenue sums the rows made
@@ -264,6 +228,7 @@ def daily_revenue_stream(events: DataFrame, store: TableStore, checkpoint: str,
     paying users count distinct (day, user) pairs.  Their state keeps the keys
     seen, which is what exactness against late copies of any age requires.
     """
+    spark = events.sparkSession
     rows = _paid(events).select("event_time", "price", "user_id")
     revenue = (
         rows.dropDuplicates(["event_time", "price", "user_id"])
@@ -277,9 +242,9 @@ def daily_revenue_stream(events: DataFrame, store: TableStore, checkpoint: str,
         .groupBy("date")
         .agg(F.count(F.lit(1)).alias("paying_users"))
     )
-    run_available(revenue, f"{checkpoint}/revenue", lambda df, _: store.replace(df, f"{table}_revenue"), "complete")
-    run_available(payers, f"{checkpoint}/payers", lambda df, _: store.replace(df, f"{table}_payers"), "complete")
-    joined = store.read(f"{table}_revenue").join(store.read(f"{table}_payers"), "date", "left")
+    run_available(revenue, f"{checkpoint}/revenue", lambda df, _: saved.replace(df, f"{table}_revenue"), "complete")
+    run_available(payers, f"{checkpoint}/payers", lambda df, _: saved.replace(df, f"{table}_payers"), "complete")
+    joined = spark.table(f"{table}_revenue").join(spark.table(f"{table}_payers"), "date", "left")
     return joined.select(
         "date", "revenue", F.coalesce(F.col("paying_users"), F.lit(0)).cast("bigint").alias("paying_users")
     )
@@ -287,41 +252,19 @@ def daily_revenue_stream(events: DataFrame, store: TableStore, checkpoint: str,
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running daily revenue and paying shoppers over the cleaned events."""
-    store, path = _cleaned_source(spark, folder)
-    stream = folder_stream(spark, path, EVENT_SCHEMA)
-    return daily_revenue_stream(stream, store, _checkpoint(store, "daily_revenue", path), "stream_daily_revenue")
-
-
-SESSION_COLUMNS = [
-    "user_id",
-    "user_session",
-    "first_time",
-    "last_time",
-    "duration_seconds",
-    "events",
-    "views",
-    "purchases",
-    "revenue",
-]
+    return daily_revenue_stream(_cleaned_stream(spark, folder), *_place(spark, folder, "daily_revenue", EVENT_TABLES))
 
 
 def _is(event_type: str) -> Column:
     return F.col("event_type") == F.lit(event_type)
 
 
-# The session table is kept in this many hash buckets of its key, so a batch
-# rewrites only the buckets holding sessions it changed.
-SESSION_BUCKETS = 64
-
-
-def session_upsert_stream(events: DataFrame, store: TableStore, checkpoint: str, table: str) -> DataFrame:
+def session_upsert_stream(events: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keep a session table current by merging each batch's changed sessions.
 
     A streaming aggregation keeps each session's running totals and emits only
-    the sessions a batch changed.  The table is split into hash buckets of the
-    session key; for each bucket a batch touches, the bucket's other sessions
-    are kept, the changed ones replaced or inserted, and all touched buckets
-    are written in one job and committed together.
+    the sessions a batch changed.  These are added to ``table``, and a session's latest
+    totals are its row.
     """
     paid = _is(PURCHASE) & (F.col("price") > 0)
     totals = (
@@ -333,51 +276,25 @@ def session_upsert_stream(events: DataFrame, store: TableStore, checkpoint: str,
             F.count(F.lit(1)).alias("events"),
             F.count_if(_is(VIEW)).cast("bigint").alias("views"),
             F.count_if(_is(PURCHASE)).cast("bigint").alias("purchases"),
-            F.sum(F.when(paid, F.col("price"))).alias("_revenue"),
+            F.coalesce(F.sum(F.when(paid, F.col("price"))), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
         )
     )
-    bucket = F.pmod(F.xxhash64("user_id", "user_session"), F.lit(SESSION_BUCKETS)).cast("int")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        duration = (F.unix_micros("last_time") - F.unix_micros("first_time")) / F.lit(1e6)
-        rows = changed.select(
-            "user_id",
-            "user_session",
-            "first_time",
-            "last_time",
-            duration.cast("double").alias("duration_seconds"),
-            "events",
-            "views",
-            "purchases",
-            F.coalesce(F.col("_revenue"), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
-        ).withColumn("_bucket", bucket)
-        touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
-        if not touched:
-            return
-        old_paths = [p for k in touched for p in store.current_paths(_bucket_table(table, k))]
-        merged = rows
-        if old_paths:
-            old = store.spark.read.schema(rows.drop("_bucket").schema).parquet(*old_paths)
-            kept = _key_match(old, changed, ["user_id", "user_session"], "left_anti")
-            merged = kept.withColumn("_bucket", bucket).unionByName(rows)
-        sizes = {r["_bucket"]: r["count"] for r in merged.groupBy("_bucket").count().collect()}
-        folder = store.stage(merged, table, partition_by="_bucket")
-        store.commit(
-            [
-                (_bucket_table(table, k), REPLACE, None, f"{folder}/_bucket={k}" if sizes.get(k) else None)
-                for k in touched
-            ]
-        )
+        saved.append(changed.withColumn("_batch", F.lit(batch_id)), table)
 
     run_available(totals, checkpoint, on_batch, output_mode="update")
-    return read_bucketed(store, table).select(*SESSION_COLUMNS)
+    values = ["first_time", "last_time", "events", "views", "purchases", "revenue"]
+    latest = saved.read(events.sparkSession, table).groupBy("user_id", "user_session").agg(F.max_by(F.struct(*values), "_batch").alias("_s"))
+    duration = (F.unix_micros("last_time") - F.unix_micros("first_time")) / F.lit(1e6)
+    return latest.select("user_id", "user_session", "_s.*").select(
+        "user_id", "user_session", "first_time", "last_time", duration.cast("double").alias("duration_seconds"), *values[2:]
+    )
 
 
 def stream_session_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The session table, merged batch by batch from the cleaned events."""
-    store, path = _cleaned_source(spark, folder)
-    stream = folder_stream(spark, path, EVENT_SCHEMA)
-    return session_upsert_stream(stream, store, _checkpoint(store, "sessions", path), "stream_sessions")
+    return session_upsert_stream(_cleaned_stream(spark, folder), *_place(spark, folder, "sessions", EVENT_TABLES))
 
 
 # ---------------------------------------------------------------------------

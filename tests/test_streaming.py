@@ -7,7 +7,7 @@ import tempfile
 from shoplake.operators import dedup
 from shoplake.plans import analytics, reports
 from shoplake.schemas import EVENT_SCHEMA
-from shoplake.sources.store import TableStore
+from shoplake.sources import saved
 from shoplake.streaming import jobs
 from tests.events import events
 
@@ -31,15 +31,14 @@ def _arrive(spark, folder, batch, i):
 
 def _run_in_two_sittings(spark, run):
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    checkpoint = f"{store.root}/_check"
+    table, checkpoint = f"{saved.database(spark, source)}.t", tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, batch in enumerate(ARRIVALS[:2]):
         _arrive(spark, source, batch, i)
-    run(jobs.folder_stream(spark, f"{source}/*", EVENT_SCHEMA), store, checkpoint)
+    run(jobs.folder_stream(spark, f"{source}/*", EVENT_SCHEMA), table, checkpoint)
     # A restart with the same checkpoint only processes what arrived since.
     for i, batch in enumerate(ARRIVALS[2:], start=2):
         _arrive(spark, source, batch, i)
-    out = run(jobs.folder_stream(spark, f"{source}/*", EVENT_SCHEMA), store, checkpoint)
+    out = run(jobs.folder_stream(spark, f"{source}/*", EVENT_SCHEMA), table, checkpoint)
     return out, events(spark, [row for batch in ARRIVALS for row in batch])
 
 
@@ -49,17 +48,13 @@ def test_clean_stream_equals_batch_cleaning(spark):
 
 
 def test_event_mix_stream_counts_exactly_once(spark):
-    out, everything = _run_in_two_sittings(
-        spark, lambda s, store, ck: jobs.event_mix_stream(s, store, ck, "mix")
-    )
+    out, everything = _run_in_two_sittings(spark, jobs.event_mix_stream)
     want = everything.groupBy("event_type").count().withColumnRenamed("count", "total")
     assert _sorted(out) == _sorted(want)
 
 
 def test_revenue_stream_ignores_late_copies(spark):
-    out, everything = _run_in_two_sittings(
-        spark, lambda s, store, ck: jobs.daily_revenue_stream(s, store, ck, "rev")
-    )
+    out, everything = _run_in_two_sittings(spark, jobs.daily_revenue_stream)
     rows = reports.revenue_rows_of(everything)
     assert _sorted(out.select("date", "revenue")) == _sorted(
         rows.groupBy(reports.day_start().alias("date")).agg(reports.exact_sum().alias("revenue"))
@@ -67,9 +62,7 @@ def test_revenue_stream_ignores_late_copies(spark):
 
 
 def test_session_stream_upserts(spark):
-    out, everything = _run_in_two_sittings(
-        spark, lambda s, store, ck: jobs.session_upsert_stream(s, store, ck, "sessions")
-    )
+    out, everything = _run_in_two_sittings(spark, jobs.session_upsert_stream)
     assert _sorted(out) == _sorted(analytics.session_summary_of(everything))
 
 
@@ -83,14 +76,13 @@ def test_landing_stream_loads_each_file_once(spark):
         "d.csv.bak": [header, "x"],
     }
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    table, checkpoint = f"{saved.database(spark, source)}.t", tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = "file_name string, line_no bigint, line string"
     for i, (name, lines) in enumerate(files.items()):
         rows = [(name, n + 1, line) for n, line in enumerate(lines)]
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/file-{i}")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
-        out = jobs.ingest_landing_stream(stream, store, f"{store.root}/_check")
+        out = jobs.ingest_landing_stream(stream, table, checkpoint)
     got = {r["source_table"]: (r["rows_loaded"], r["rows_invalid"], r["status"]) for r in out.collect()}
     assert got == {"a": (1, 0, "loaded"), "b": (0, 1, "rejected"), "c": (0, 0, "loaded")}
-    assert store.read("a").count() == 1
-    assert not store.exists("b")
+    assert [r["source_table"] for r in jobs.landed_rows(spark, table).collect()] == ["a"]
