@@ -1,6 +1,6 @@
-"""Shopper segments and purchase propensity, trained with Spark ML.
+"""Shopper segments and purchase propensity, trained with Spark ML, and a demand forecast.
 
-Both models train on executors (k-means and logistic regression aggregate
+All models train on executors (k-means and logistic regression aggregate
 their updates across partitions); only model coefficients reach the driver.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.plans.analytics import user_rfm_of
-from shoplake.plans.warehouse import cleaned
+from shoplake.plans.warehouse import cleaned, enriched
 from shoplake.schemas import CART, PURCHASE, REMOVE_FROM_CART, VIEW
+from shoplake.session import materialize
 
 # ---------------------------------------------------------------------------
 # Segments.
@@ -149,3 +150,74 @@ def score_open_sessions(events: DataFrame, open_hours: float = 24.0) -> DataFram
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase chance of each open session, from a model of past sessions."""
     return score_open_sessions(cleaned(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Demand.
+
+#: Days after which a day's sales count half in a category's level; the best is chosen for each category.
+HALF_LIVES = (7.0, 14.0, 28.0, 56.0)
+
+
+def _levels(sales: DataFrame, until: Column) -> DataFrame:
+    """``category, half_life, level``: each category's weighted mean of daily units up to a day."""
+    weight = F.pow(F.lit(0.5), F.datediff(until, F.col("date")) / F.col("half_life"))
+    aged = sales.where(F.col("date") <= until).withColumn("half_life", F.explode(F.lit(list(HALF_LIVES))))
+    return aged.groupBy("category", "half_life").agg((F.sum(weight * F.col("units")) / F.sum(weight)).alias("level"))
+
+
+def _weekdays(sales: DataFrame, until: Column) -> DataFrame:
+    """``weekday, factor``: how the last eight weeks' units of all categories spread over the week, 1 on average."""
+    recent = sales.where((F.col("date") <= until) & (F.col("date") > F.date_sub(until, 56)))
+    totals = recent.groupBy(F.weekday("date").alias("weekday")).agg((F.sum("units") / F.count_distinct("date")).alias("_mean"))
+    every = totals.agg(F.avg("_mean").alias("_every"))
+    return totals.join(F.broadcast(every)).select("weekday", F.coalesce(F.try_divide("_mean", "_every"), F.lit(1.0)).alias("factor"))
+
+
+def forecast_units(sales: DataFrame, days: int = 28) -> DataFrame:
+    """Forecast the units of each category for the ``days`` after the last one.
+
+    ``sales`` has ``category, date, units``, with at most one row for each category and day; days
+    without a row sold nothing.  A category's level is a mean that forgets old days at its own rate:
+    the one that would have forecast the last ``days`` days best.  The weekday's share comes on top.
+    Returns ``category, date, units``.
+    """
+    end = sales.agg(F.max("date").alias("_end"))
+    first = sales.groupBy("category").agg(F.min("date").alias("_first")).join(F.broadcast(end))
+    calendar = first.select("category", "_end", F.explode(F.sequence("_first", "_end")).alias("date"))
+    every = materialize(
+        calendar.join(sales, ["category", "date"], "left").select("category", "date", "_end", F.coalesce("units", F.lit(0)).cast("double").alias("units"))
+    )
+    last, cut = F.col("_end"), F.date_sub("_end", days)
+
+    tried = every.where(F.col("date") > cut).join(_levels(every, cut), "category").withColumn("weekday", F.weekday("date"))
+    missed = F.sum(F.pow(F.col("units") - F.col("level") * F.col("factor"), F.lit(2)))
+    errors = tried.join(F.broadcast(_weekdays(every, cut)), "weekday").groupBy("category", "half_life").agg(missed.alias("_error"))
+    best = errors.groupBy("category").agg(F.min_by("half_life", F.struct("_error", "half_life")).alias("_best"))
+
+    # A category younger than the trial has no best rate yet and takes the slowest.
+    levels = _levels(every, last).join(best, "category", "left").where(F.col("half_life") == F.coalesce("_best", F.lit(max(HALF_LIVES))))
+    coming = levels.join(F.broadcast(end)).select("category", "level", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, days))).alias("date"))
+    return coming.withColumn("weekday", F.weekday("date")).join(F.broadcast(_weekdays(every, last)), "weekday").select(
+        "category", "date", (F.col("level") * F.col("factor")).alias("units")
+    )
+
+
+def daily_units(enriched_events: DataFrame) -> DataFrame:
+    """Units sold per category and day; a last day that ends early is left out.
+
+    Products without a category code count as category ``unknown``.
+    """
+    sold = enriched_events.where((F.col("event_type") == PURCHASE) & F.col("event_time").isNotNull())
+    daily = materialize(
+        sold.groupBy(F.coalesce("category_code", F.lit("unknown")).alias("category"), F.to_date("event_time").alias("date")).agg(
+            F.count(F.lit(1)).alias("units"), F.max("event_time").alias("_latest")
+        )
+    )
+    whole = daily.agg(F.to_date(F.max("_latest") + F.expr("INTERVAL 1 HOUR")).alias("_open"))
+    return daily.join(F.broadcast(whole)).where(F.col("date") < F.col("_open")).select("category", "date", "units")
+
+
+def demand_forecast(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Units that each product category will sell on each of the coming days."""
+    return forecast_units(daily_units(enriched(spark, folder)), days)
