@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.staging import staged
@@ -34,6 +37,56 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("item"), F.col("b").alias("group")).unionByName(centres)
 
 
+#: Items that share a key and meet in one task, on average.
+PIECE = 1_000
+
+#: A round that finds fewer links than one in so many comparisons is the last.
+RARE = 100
+
+
+def _largest(members: DataFrame, key: str) -> DataFrame:
+    """``key, main, size`` of the keys with several groups: the largest group, and how many items there are."""
+    sizes = members.groupBy(key, "group").agg(F.count("*").alias("size"))
+    main = F.max_by("group", F.struct("size", "group")).alias("main")
+    return sizes.groupBy(key).agg(main, F.sum("size").alias("size"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
+
+
+def _both_sides(pairs: DataFrame, details: DataFrame, alike: Column) -> DataFrame:
+    """Those of ``id_a, id_b`` that are ``alike`` by their details, as ``a, b``."""
+    for side in "ab":
+        pairs = pairs.join(details.select(*(F.col(c).alias(f"{c}_{side}") for c in details.columns)), f"id_{side}")
+    return pairs.where(alike).select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
+
+
+def linked_in_rounds(
+    links: DataFrame, members: DataFrame, key: str, details: DataFrame, alike: Column, confirmed: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Extend ``links`` by comparing every item with a few of its key's largest group.
+
+    ``members`` has ``key, id``, and ``details`` is compared by ``alike`` as in ``pairs_across``.  In each
+    round an item outside the largest group of a key meets one member of it, another one each
+    time.  ``confirmed`` returns the true links among pairs ``a, b``.  Rounds end when fewer than one
+    comparison in RARE gives a link.  Their work grows with the number of members, and they join nearly all of a
+    large group, whose remaining pairs then need no comparison.
+
+    Returns all links, and ``key, id, group`` of the members.
+    """
+    for turn in count():
+        groups = connected_groups(links)
+        placed = staged(members.join(groups, members["id"] == groups["item"], "left").select(key, "id", F.coalesce("group", "id").alias("group")), "placed")
+        place = F.xxhash64("id", F.lit(turn))
+        piece = F.pmod(F.xxhash64(place, F.lit(1)), F.ceil(F.col("size") / PIECE))
+        dealt = placed.join(_largest(placed, key), key).withColumns({"_place": place, "_piece": piece})
+        before = Window.partitionBy(key, "_piece").orderBy("_place", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        partner = F.last(F.when(F.col("group") == F.col("main"), F.col("id")), ignorenulls=True).over(before)
+        met = dealt.withColumn("id_b", partner).where("group <> main AND id_b IS NOT NULL").select(F.col("id").alias("id_a"), "id_b").distinct()
+        met = staged(met, "met")
+        found = staged(confirmed(staged(_both_sides(met, details, alike), "likely")), "found")
+        links = links.unionByName(found)
+        if found.count() * RARE <= met.count():
+            return links, placed
+
+
 def pairs_across(members: DataFrame, key: str, details: DataFrame, alike: Column) -> DataFrame:
     """Pairs ``a, b`` of items that share a ``key``, lie in different groups and are ``alike``.
 
@@ -44,11 +97,7 @@ def pairs_across(members: DataFrame, key: str, details: DataFrame, alike: Column
     The largest group of a key is never compared with itself: the work is the number of
     items outside it times all, so a key whose items are nearly all connected costs little.
     """
-    sizes = members.groupBy(key, "group").agg(F.count("*").alias("size"))
-    main = sizes.groupBy(key).agg(
-        F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups")
-    )
-    mixed = staged(members.join(main.where("groups > 1").drop("groups"), key).join(details, "id"), "mixed")
+    mixed = staged(members.join(_largest(members, key).drop("size"), key).join(details, "id"), "mixed")
     outside, every = (mixed.select(*(F.col(c).alias(f"{c}_{side}") for c in mixed.columns)) for side in "ab")
     outside = outside.where("group_a <> main_a")
     shared = F.col(f"{key}_a") == F.col(f"{key}_b")

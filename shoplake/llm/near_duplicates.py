@@ -10,8 +10,9 @@ similarity.  What passes is confirmed on the full sets.
 
 A band shared by many documents does not give all their pairs.  First every
 document is compared with one of its bands' most connected documents, the one it shares most
-bands with, which joins most of a large group.  After that only documents that share a band and are still
-in different groups are compared.
+bands with, and then, in rounds, with changing members of its bands' largest groups.  This joins nearly
+all of a large group.  After that only documents that share a band and are still in different groups
+are compared.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.linked import connected_groups, pairs_across
+from shoplake.llm.linked import connected_groups, linked_in_rounds, pairs_across
 from shoplake.llm.staging import read_corpus, staged
 from shoplake.llm.wordhash import SPACES, Texts, chunks, mixed
 
@@ -89,7 +90,7 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     each = 64 // LOW_BITS
     packed = np.zeros((PACKED, len(sets)), np.uint64)
     for k in range(MINIMA):
-        packed[k // each] |= (minima[k] & np.uint64(2**LOW_BITS - 1)) << np.uint64(k % each * LOW_BITS)
+        packed[k // each] |= (mixed(minima[k]) & np.uint64(2**LOW_BITS - 1)) << np.uint64(k % each * LOW_BITS)
     return keys.T.astype(np.int64), packed.T.astype(np.int64)
 
 
@@ -162,10 +163,8 @@ def estimated_similarity(a: str, b: str) -> F.Column:
     return ((1 - differing / F.lit(float(MINIMA))) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``a, b`` whose full sets overlap enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = staged(_full_sets(docs.join(staged(wanted, "wanted"), "id", "leftsemi"), words), "shingles")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -214,18 +213,16 @@ def near_duplicate_groups(
     stars = banded.join(centres, "band").where("id <> centre").groupBy("id", "centre").agg(F.count("*").alias("bands"))
     nearest = stars.groupBy(F.col("id").alias("a")).agg(F.max_by("centre", F.struct("bands", "centre")).alias("b"))
     tried = staged(nearest, "tried")
-    links = staged(_confirmed(tried, docs, words, percent), "confirmed")
-    grouped = connected_groups(links)
+    sets = staged(_full_sets(docs.join(nodes.select("id"), "id", "leftsemi"), words), "shingles")
+    confirmed = lambda pairs: _confirmed(pairs, sets, percent)
+    links, placed = linked_in_rounds(staged(confirmed(tried), "confirmed"), banded, "band", nodes, alike, confirmed)
 
     # What shares a band across two groups: a band within one group needs no more work.
-    placed = banded.join(grouped, banded["id"] == grouped["item"], "left").select(
-        "band", "id", F.coalesce("group", "id").alias("group")
-    )
     # A pair that shares several bands is met in each, and taken in the first.
     once = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band_a")
     across = pairs_across(placed, "band", nodes, alike & once)
     known = tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _confirmed(staged(across.join(known, ["a", "b"], "leftanti"), "across"), docs, words, percent)
+    more = confirmed(staged(across.join(known, ["a", "b"], "leftanti"), "across"))
 
     copies = same.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_groups(links.unionByName(more).unionByName(copies))
