@@ -7,8 +7,9 @@ counted in words, is high enough.  Of each connected group one occurrence stays.
 Few edits leave some words in a row untouched: of two lines that agree in 80 percent, at
 least three.  So a line is marked by the hashes of its runs of three words, the smallest
 MARKS of them if there are more, and lines that share a mark are candidates.  A line is
-first compared with the commonest one of its marks, the likely origin of the others.
-After that only lines that are still in different groups are compared with each other.
+first compared with the commonest one of its marks, the likely origin of the others, and then with
+some of its marks' largest groups.  After that only lines that are still in different groups are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.linked import connected_groups, pairs_across
+from shoplake.llm.linked import connected_groups, linked_in_rounds, pairs_across
 from shoplake.llm.staging import lookup, read_corpus, staged
 
 #: Marks of a line.  Lines of up to 14 words are marked by all their runs.  Of longer pairs
@@ -24,6 +25,9 @@ from shoplake.llm.staging import lookup, read_corpus, staged
 #: spread so evenly that they spare as few runs as they can.
 MARKS = 12
 
+#: Numbers that stand for words where lines are compared.
+CODES = 1 << 15
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc, line_no, norm`` of all lines that are not blank."""
@@ -38,8 +42,9 @@ def _runs(words: str, length: int) -> str:
 
 
 def _sketches(lines: DataFrame, min_words: int, percent: int) -> DataFrame:
-    """``key, doc, line_no, size, even, odd, marks`` of lines with at least ``min_words`` words.
+    """``key, doc, line_no, size, even, odd, codes, marks`` of lines with at least ``min_words`` words.
 
+    ``codes`` has one of CODES numbers for each word; two different words share one by chance only.
     ``even`` and ``odd`` have a bit set for every word.  An edit changes two bits at most, so
     they rule out most lines that only share a phrase, and never a true link.
     """
@@ -60,6 +65,7 @@ def _sketches(lines: DataFrame, min_words: int, percent: int) -> DataFrame:
         F.size("words").alias("size"),
         F.expr(bits.format("~h")).alias("even"),
         F.expr(bits.format("h")).alias("odd"),
+        F.expr(f"transform(words, h -> CAST(h & {CODES - 1} AS SMALLINT))").alias("codes"),
         F.expr(f"slice(sort_array(array_distinct({runs})), 1, {MARKS})").alias("marks"),
     )
 
@@ -69,11 +75,20 @@ def _allowed(a: Column, b: Column, percent: int) -> Column:
     return F.floor(F.greatest(a, b) * (100 - percent) / 100)
 
 
-def _alike(percent: int) -> Column:
-    """Whether the sizes and words of two sketches allow a link."""
+def _alike(percent: int, also: Column | bool = True) -> Column:
+    """Whether two lines agree in ``percent`` of the longer one's words, by edit distance.
+
+    Sizes, words and whatever must hold ``also`` rule out most pairs before their edits are counted.
+    """
     allowed = _allowed(F.col("size_a"), F.col("size_b"), percent)
     differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ("even", "odd"))
-    return (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (differing <= 2 * allowed)
+    edits = F.expr(f"levenshtein(text_a, text_b, CAST(floor(greatest(size_a, size_b) * {100 - percent} / 100) AS INT))")
+    return (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (differing <= 2 * allowed) & also & (edits >= 0)
+
+
+def _as_characters(codes: str) -> Column:
+    """One character for each code, so that an edit distance of characters counts words."""
+    return F.decode(F.unhex(F.array_join(F.transform(codes, lambda c: F.hex(c.cast("int") + 0x1000)), "")), "UTF-16BE")
 
 
 def _marked(sketches: DataFrame) -> DataFrame:
@@ -89,7 +104,7 @@ def _marked(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _links(keys: DataFrame, lines: DataFrame, docs: DataFrame, min_words: int, percent: int) -> DataFrame:
+def _links(keys: DataFrame, lines: DataFrame, min_words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all different lines with a high edit similarity.
 
     ``keys`` has ``key, n, head``: how often each line occurs, and where first.
@@ -98,50 +113,21 @@ def _links(keys: DataFrame, lines: DataFrame, docs: DataFrame, min_words: int, p
     copied = staged(keys.where("n > 1"), "copied")
     sketches = _sketches(lines, min_words, percent).join(lookup(copied), "key", "left")
     sketches = sketches.where(F.col("head").isNull() | (F.col("head") == F.struct("doc", "line_no")))
-    sketches = staged(sketches.select("key", F.coalesce("n", F.lit(1)).alias("n"), "size", "even", "odd", "marks"), "sketches")
+    sketches = staged(sketches.select("key", F.coalesce("n", F.lit(1)).alias("n"), "size", "even", "odd", "codes", "marks"), "sketches")
     marked = staged(_marked(sketches), "marked")
-    details = sketches.select(F.col("key").alias("id"), "size", "even", "odd")
+    # Only lines that share a mark go further.
+    details = sketches.join(marked.select(F.col("id").alias("key")).distinct(), "key", "leftsemi")
+    details = staged(details.select(F.col("key").alias("id"), "size", "even", "odd", "marks", _as_characters("codes").alias("text")), "details")
     side = lambda s: details.select(*(F.col(c).alias(f"{c}_{s}") for c in details.columns))
 
     shared = marked.where("id <> origin").groupBy("id", "origin").agg(F.count("*").alias("marks"))
     nearest = shared.groupBy(F.col("id").alias("id_a")).agg(F.max_by("origin", F.struct("marks", "origin")).alias("id_b"))
     near = nearest.join(side("a"), "id_a").join(side("b"), "id_b").where(_alike(percent))
-    tried = staged(near.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "tried")
-    links = staged(_verified(tried, keys, docs, percent), "verified")
-    groups = connected_groups(links)
-    members = marked.join(groups, marked["id"] == groups["item"], "left").select(
-        "mark", "id", F.coalesce("group", "id").alias("group")
-    )
-    across = pairs_across(members, "mark", details, _alike(percent))
-    across = staged(across.join(tried, ["a", "b"], "leftanti"), "across")
-    return links.unionByName(_verified(across, keys, docs, percent))
-
-
-def _as_characters(line: Column) -> Column:
-    """One character for each word, so that an edit distance of characters counts words.
-
-    Two different words get the same one of 16,384 characters by chance only.
-    """
-    code = lambda word: F.hex(F.lit(0x4E00) + F.pmod(F.xxhash64(word), F.lit(1 << 14)))
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
-
-
-def _verified(pairs: DataFrame, keys: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those pairs that agree in ``percent`` of the longer line's words, by edit distance.
-
-    Each line's words are read from the first document that holds it.
-    """
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = staged(keys.join(compared, "key").select("key", "head.doc"), "wanted")
-    holders = staged(wanted.select("doc").distinct(), "holders")
-    lines = _lines(docs.join(lookup(holders), "doc", "leftsemi"))
-    keyed = lines.select(F.xxhash64("norm").alias("key"), "doc", "norm").join(lookup(wanted), ["key", "doc"], "leftsemi")
-    texts = staged(keyed.select("key", _as_characters(F.col("norm")).alias("words")).distinct(), "lines")
-    left = texts.select(F.col("key").alias("a"), F.col("words").alias("x"))
-    right = texts.select(F.col("key").alias("b"), F.col("words").alias("y"))
-    allowed = f"CAST(floor(greatest(length(x), length(y)) * {100 - percent} / 100) AS INT)"
-    near = f"abs(length(x) - length(y)) <= {allowed} AND levenshtein(x, y, {allowed}) >= 0"
-    return pairs.join(left, "a").join(right, "b").where(F.expr(near)).select("a", "b")
+    links = staged(near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "links")
+    links, members = linked_in_rounds(links, marked.select("mark", "id"), "mark", details, _alike(percent), lambda pairs: pairs)
+    # A pair that shares several marks is met in each, and compared in the first.
+    once = F.array_min(F.array_intersect("marks_a", "marks_b")) == F.col("mark_a")
+    return links.unionByName(pairs_across(members, "mark", details, _alike(percent, once)))
 
 
 def drop_repeated_lines(
@@ -162,7 +148,7 @@ def drop_repeated_lines(
     places = staged(lines.select(F.xxhash64("norm").alias("key"), "doc", "line_no"), "places")
     place = F.struct("doc", "line_no")
     keys = staged(places.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("head")), "keys")
-    groups = staged(connected_groups(_links(keys, lines, slim, min_words, percent)), "groups")
+    groups = staged(connected_groups(_links(keys, lines, min_words, percent)), "groups")
     # The first place of each group of linked lines, and of each copied line without links.
     linked = staged(keys.join(groups, F.col("key") == F.col("item")).select("key", "group", "head"), "linked")
     first = linked.groupBy("group").agg(F.min("head").alias("head"))
