@@ -36,7 +36,7 @@ from shoplake.llm.staging import read_corpus
 TOKENIZER = "word_bpe_49k.json"
 
 #: Pieces of text that a worker remembers; it starts afresh beyond that, so its memory is bounded.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 
 #: Longest piece remembered, in characters.
 MEMORABLE = 64
