@@ -7,7 +7,7 @@ stays one lazy Spark plan until something is written or collected.
 
 Layout:
 
-- ``sources``: table readers, the CSV landing-line parser, the table store.
+- ``sources``: table readers, the CSV landing-line parser, written tables.
 - ``operators``: conforming, merging, cleaning, catalogue consolidation, enrichment.
 - ``functions``: column expressions and the distributed exact quantile.
 - ``plans``: whole jobs and reports of ``(spark, folder)``.

@@ -1 +1 @@
-"""Readers of the shop's tables, the landing-file parser and the table store."""
+"""Readers of the shop's tables, the landing-file parser and written tables."""
