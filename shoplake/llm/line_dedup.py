@@ -7,9 +7,8 @@ counted in words, is high enough.  Of each connected group one occurrence stays.
 Few edits leave some words in a row untouched: of two lines that agree in 80 percent, at
 least three.  So a line is marked by the hashes of its runs of three words, the smallest
 MARKS of them if there are more, and lines that share a mark are candidates.  A line is
-first compared with the commonest one of its marks, the likely origin of the others, and then with
-some of its marks' largest groups.  After that only lines that are still in different groups are
-compared with each other.
+first compared with the commonest one of its marks, the likely origin of the others.
+After that only lines that are still in different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.linked import connected_groups, linked_in_rounds, pairs_across
+from shoplake.llm.linked import connected_groups, pairs_across
 from shoplake.llm.staging import lookup, read_corpus, staged
 
 #: Marks of a line.  Lines of up to 14 words are marked by all their runs.  Of longer pairs
@@ -75,15 +74,15 @@ def _allowed(a: Column, b: Column, percent: int) -> Column:
     return F.floor(F.greatest(a, b) * (100 - percent) / 100)
 
 
-def _alike(percent: int, also: Column | bool = True) -> Column:
+def _alike(percent: int) -> Column:
     """Whether two lines agree in ``percent`` of the longer one's words, by edit distance.
 
-    Sizes, words and whatever must hold ``also`` rule out most pairs before their edits are counted.
+    Sizes and words rule out most pairs before their edits are counted.
     """
     allowed = _allowed(F.col("size_a"), F.col("size_b"), percent)
     differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ("even", "odd"))
     edits = F.expr(f"levenshtein(text_a, text_b, CAST(floor(greatest(size_a, size_b) * {100 - percent} / 100) AS INT))")
-    return (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (differing <= 2 * allowed) & also & (edits >= 0)
+    return (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (differing <= 2 * allowed) & (edits >= 0)
 
 
 def _as_characters(codes: str) -> Column:
@@ -117,17 +116,18 @@ def _links(keys: DataFrame, lines: DataFrame, min_words: int, percent: int) -> D
     marked = staged(_marked(sketches), "marked")
     # Only lines that share a mark go further.
     details = sketches.join(marked.select(F.col("id").alias("key")).distinct(), "key", "leftsemi")
-    details = staged(details.select(F.col("key").alias("id"), "size", "even", "odd", "marks", _as_characters("codes").alias("text")), "details")
+    details = staged(details.select(F.col("key").alias("id"), "size", "even", "odd", _as_characters("codes").alias("text")), "details")
     side = lambda s: details.select(*(F.col(c).alias(f"{c}_{s}") for c in details.columns))
 
     shared = marked.where("id <> origin").groupBy("id", "origin").agg(F.count("*").alias("marks"))
     nearest = shared.groupBy(F.col("id").alias("id_a")).agg(F.max_by("origin", F.struct("marks", "origin")).alias("id_b"))
     near = nearest.join(side("a"), "id_a").join(side("b"), "id_b").where(_alike(percent))
     links = staged(near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "links")
-    links, members = linked_in_rounds(links, marked.select("mark", "id"), "mark", details, _alike(percent), lambda pairs: pairs)
-    # A pair that shares several marks is met in each, and compared in the first.
-    once = F.array_min(F.array_intersect("marks_a", "marks_b")) == F.col("mark_a")
-    return links.unionByName(pairs_across(members, "mark", details, _alike(percent, once)))
+    groups = connected_groups(links)
+    members = marked.join(groups, marked["id"] == groups["item"], "left").select(
+        "mark", "id", F.coalesce("group", "id").alias("group")
+    )
+    return links.unionByName(pairs_across(members, "mark", details, _alike(percent)))
 
 
 def drop_repeated_lines(

@@ -27,6 +27,9 @@ from shoplake.llm.wordhash import Texts, chunks, mixed
 SHARD_WORDS = 1_000
 PASS_WORDS = 4_000_000
 
+#: Bytes of text looked up at a time: the more, the fewer words are looked up again.
+LOOKUP_BYTES = 8 << 20
+
 #: Counts that a task holds before it adds them up.  If more than half are left, Spark gets them.
 TASK_ROWS = 2_000_000
 
@@ -230,7 +233,7 @@ def _recounted(docs: DataFrame, hashes: _Slots) -> DataFrame:
             source, sources = _codes(batch.column(1))
             langs, sources = langs.to_pylist(), sources.to_pylist()
             group = lang * len(sources) + source
-            for texts in chunks(batch.column(2)):
+            for texts in chunks(batch.column(2), LOOKUP_BYTES):
                 row, words = _words(texts)
                 if not len(row):
                     continue

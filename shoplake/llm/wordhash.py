@@ -86,8 +86,8 @@ class Texts:
         return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
-    """The texts of an Arrow string column in order, about CHUNK_BYTES at a time; null is empty."""
+def chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[Texts]:
+    """The texts of an Arrow string column in order, about ``size`` bytes at a time; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column, "")
@@ -99,6 +99,6 @@ def chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(at, at[row] + CHUNK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
         yield Texts(data[at[row] : at[end]], at[row : end + 1] - at[row], row)
         row = end
