@@ -75,14 +75,10 @@ def _allowed(a: Column, b: Column, percent: int) -> Column:
 
 
 def _alike(percent: int) -> Column:
-    """Whether two lines agree in ``percent`` of the longer one's words, by edit distance.
-
-    Sizes and words rule out most pairs before their edits are counted.
-    """
+    """Whether the sizes and words of two sketches allow a link."""
     allowed = _allowed(F.col("size_a"), F.col("size_b"), percent)
     differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ("even", "odd"))
-    edits = F.expr(f"levenshtein(text_a, text_b, CAST(floor(greatest(size_a, size_b) * {100 - percent} / 100) AS INT))")
-    return (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (differing <= 2 * allowed) & (edits >= 0)
+    return (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (differing <= 2 * allowed)
 
 
 def _as_characters(codes: str) -> Column:
@@ -90,6 +86,14 @@ def _as_characters(codes: str) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(codes, lambda c: F.hex(c.cast("int") + 0x1000)), "")), "UTF-16BE")
 
 
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those pairs that agree in ``percent`` of the longer line's words, by edit distance."""
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("x"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("y"))
+    allowed = f"CAST(floor(greatest(length(x), length(y)) * {100 - percent} / 100) AS INT)"
+    return pairs.join(left, "a").join(right, "b").where(F.expr(f"levenshtein(x, y, {allowed}) >= 0")).select("a", "b")
+
+
 def _marked(sketches: DataFrame) -> DataFrame:
     """``mark, id, origin`` of lines that share a mark; ``origin`` is the commonest line with it."""
     marked = sketches.select(F.col("key").alias("id"), "n", F.explode("marks").alias("mark"))
@@ -114,20 +118,24 @@ def _links(keys: DataFrame, lines: DataFrame, min_words: int, percent: int) -> D
     sketches = sketches.where(F.col("head").isNull() | (F.col("head") == F.struct("doc", "line_no")))
     sketches = staged(sketches.select("key", F.coalesce("n", F.lit(1)).alias("n"), "size", "even", "odd", "codes", "marks"), "sketches")
     marked = staged(_marked(sketches), "marked")
-    # Only lines that share a mark go further.
-    details = sketches.join(marked.select(F.col("id").alias("key")).distinct(), "key", "leftsemi")
-    details = staged(details.select(F.col("key").alias("id"), "size", "even", "odd", _as_characters("codes").alias("text")), "details")
+    # Only lines that share a mark go further.  Their words are read once, and kept apart from the marks.
+    shared = marked.select(F.col("id").alias("key")).distinct()
+    texts = sketches.join(shared, "key", "leftsemi").select(F.col("key").alias("id"), _as_characters("codes").alias("text"))
+    texts = staged(texts, "texts")
+    details = sketches.select(F.col("key").alias("id"), "size", "even", "odd")
     side = lambda s: details.select(*(F.col(c).alias(f"{c}_{s}") for c in details.columns))
 
     shared = marked.where("id <> origin").groupBy("id", "origin").agg(F.count("*").alias("marks"))
     nearest = shared.groupBy(F.col("id").alias("id_a")).agg(F.max_by("origin", F.struct("marks", "origin")).alias("id_b"))
     near = nearest.join(side("a"), "id_a").join(side("b"), "id_b").where(_alike(percent))
-    links = staged(near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "links")
+    tried = staged(near.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "tried")
+    links = staged(_verified(tried, texts, percent), "links")
     groups = connected_groups(links)
     members = marked.join(groups, marked["id"] == groups["item"], "left").select(
         "mark", "id", F.coalesce("group", "id").alias("group")
     )
-    return links.unionByName(pairs_across(members, "mark", details, _alike(percent)))
+    across = pairs_across(members, "mark", details, _alike(percent)).join(tried, ["a", "b"], "leftanti")
+    return links.unionByName(_verified(across, texts, percent))
 
 
 def drop_repeated_lines(
