@@ -14,6 +14,7 @@ MODULES = [
     "shoplake.plans.reports",
     "shoplake.plans.distributions",
     "shoplake.plans.analytics",
+    "shoplake.plans.merchandising",
     "shoplake.plans.quality",
     "shoplake.plans.approx",
     "shoplake.plans.ingest",
