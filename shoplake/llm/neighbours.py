@@ -11,6 +11,7 @@ in one task, and no candidate is left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.staging import read_corpus, staged
 
-#: Vectors that the partitions are learned from.
+#: Most vectors that the parts are learned from, and how many of these a part has at least.
 SAMPLE = 4000
+LEAST = 32
+
+#: Most parts, and the share of them that a query looks into, besides one more.
 PARTS = 32
-PROBES = 22
+SEARCHED = 0.7
 
 #: Most vectors, and most queries, on average in one block.
 BLOCK = 4096
@@ -132,25 +136,35 @@ def _compared(k: int):
 
 
 def nearest_vectors(
-    vectors: DataFrame, query: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, probes: int = PROBES
+    vectors: DataFrame,
+    query: Column,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    k: int = 5,
+    sample: int = SAMPLE,
+    parts: int = PARTS,
+    searched: float = SEARCHED,
 ) -> DataFrame:
     """The ``k`` vectors with the largest cosine to each row where ``query`` holds.
 
     Returns ``query_id, rank, <id_col>, score``, ties going to the smaller id.  A row is no
     neighbour of its own id.  Vectors that are null or zero, or hold null or non-finite
     components, take no part, nor do rows without an id.  All others must have one length.
-    With no more than SAMPLE vectors every part is searched and the result is exact.
+    Rows that share an id are separate candidates for others, and queries of their own.
+
+    The parts are learned from ``sample`` vectors.  There are ``parts`` of them, a power of two,
+    halved until each has LEAST of these vectors.  With one part the search is exact.
     """
     rows = vectors.select(
         F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(query, F.lit(False)).alias("query")
     )
     rows = staged(rows.where(F.col("id").isNotNull() & usable(F.col("vector"))), "vectors")
-    sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
-    if len(sample) < SAMPLE:
-        weights, probes = np.zeros((len(sample["vector"].iloc[0]) + 1 if len(sample) else 1, 1)), 1
-    else:
-        units = _unit(np.stack(sample["vector"]))
-        weights = classifier(units, balanced_parts(units, PARTS), PARTS)
+    known = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()["vector"]
+    while parts > 1 and len(known) < parts * LEAST:
+        parts //= 2
+    units = _unit(np.stack(known)) if len(known) else np.zeros((0, 1))
+    weights = classifier(units, balanced_parts(units, parts), parts) if parts > 1 else np.zeros((units.shape[1] + 1, 1))
+    probes = min(parts, math.ceil(searched * parts) + 1)
     routed = staged(_routed(rows, weights, probes), "routed")
 
     home = F.get("parts", F.lit(0))

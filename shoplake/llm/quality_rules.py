@@ -37,12 +37,12 @@ TRAITS = (
 
 #: Each rule's trait, and when it votes bad and good; in between, or without words, it abstains.
 RULES: dict[str, tuple[str, str, str]] = {
-    "symbols": ("n_symbols / n_words", "> 0.1", "< -1"),
-    "repeats": ("n_repeat_words / n_words", "> 0.4", "< -1"),
-    "capitals": ("n_upper / word_chars", "> 0.3", "< -1"),
-    "marks": ("n_marks / n_words", "> 0.3", "< -1"),
-    "dup_lines": ("n_dup_lines / n_lines", "> 0.6", "< -1"),
-    "word_length": ("word_chars / n_words", "> 9", "< -1"),
+    "symbols": ("n_symbols / n_words", "> 0.1", "< 0.02"),
+    "repeats": ("n_repeat_words / n_words", "> 0.2", "< 0.05"),
+    "capitals": ("n_upper / word_chars", "> 0.2", "< 0.1"),
+    "marks": ("n_marks / n_words", "> 0.2", "< 0.05"),
+    "dup_lines": ("n_dup_lines / n_lines", "> 0.5", "< 0.1"),
+    "word_length": ("word_chars / n_words", "> 8", "< 6.5"),
     "short_words": ("n_short_words / n_words", "< 0.1", "> 0.2"),
 }
 

@@ -140,6 +140,17 @@ def test_quality_rules_drop_junk(spark):
     assert kept == set(range(300))
 
 
+def test_good_votes_outweigh_a_bad_one(spark):
+    plain = lambda n, seed: " ".join(f"{w} of" for w in prose(n, seed).split())
+    good = [plain(60, k) for k in range(1500)]
+    refrains = [f"{plain(20, 9000 + k)} {plain(60, 5000 + k)} {plain(20, 9000 + k)}" for k in range(5)]
+    junk = ["### $$$ ".join(prose(60, k).split()) for k in range(200)]
+    docs = table(spark, good + refrains + junk)
+    votes = {r["doc_id"]: r["v"] for r in quality_rules.with_traits(docs).select("doc_id", quality_rules.votes().alias("v")).collect()}
+    assert all(votes[1500 + k].count("b") == 1 for k in range(5))
+    assert {r["doc_id"] for r in quality_rules.keep_good_documents(docs).collect()} == set(range(1505))
+
+
 def test_tokens_match_the_tokenizers_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER)
@@ -197,7 +208,7 @@ def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 8))
     vectors[7] = vectors[250]
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)] + [(300, None), (301, [0.0] * 8), (302, [float("nan")] * 8)]
-    found = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    found = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, parts=1)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = {(r["query_id"], r["rank"]): r["vec_id"] for r in found.collect()}
     for query in range(0, 300, 50):
@@ -206,6 +217,26 @@ def test_neighbours_match_brute_force(spark):
         assert [near[query, k + 1] for k in range(5)] == np.lexsort((np.arange(300), -score))[:5].tolist()
 
 
+@pytest.mark.parametrize("clusters", [0, 40])
+def test_learned_parts_find_most_neighbours(spark, clusters):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 24))
+    if clusters:
+        vectors = 0.5 * vectors + rng.normal(size=(clusters, 24))[rng.integers(0, clusters, 1500)]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_vectors(rows, F.col("vec_id") % 10 == 0).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    likeness = units @ units.T
+    np.fill_diagonal(likeness, -2)
+    near = {(q, int(k)) for q in range(0, 1500, 10) for k in np.argsort(-likeness[q])[:5]}
+    assert len(found) == len(near) and len(found & near) >= 0.9 * len(near)
+
+
+def test_neighbours_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest_vectors(none, F.lit(True)).count() == 0
+
+
 def test_secrets_by_owner(spark):
     # Made-up credentials.
     example, live, bare = "AKIA" + "EXAMPLE7" * 2, "Token = 'abc123def'", "aB3dE6gH9jK2mN5pQ8sT1v"
