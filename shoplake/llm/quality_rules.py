@@ -46,9 +46,9 @@ RULES: dict[str, tuple[str, str, str]] = {
     "short_words": ("n_short_words / n_words", "< 0.1", "> 0.2"),
 }
 
-#: Share of good documents on which a rule may vote bad.  Holding the estimate to it keeps a
-#: kind of junk that only one rule knows from passing as a habit of good documents.
-FALSE_ALARMS = 0.002
+#: Made-up votes that the estimate starts from, as a share of the corpus.  A share, not a number, so that
+#: they keep the two classes from turning into something else than good and bad at any size.
+PRIOR = 0.1
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -155,7 +155,7 @@ def fitted(patterns: dict[str, int], tolerance: float = 1e-9) -> dict[str, float
     """Each pattern's probability of being good, by expectation-maximisation on the counts.
 
     Starts from rules that are right more often than wrong, which settles which of the two
-    classes is the good one, and counts as many made-up votes as a hundred documents give.
+    classes is the good one.  A rule that votes bad on many good documents loses its weight.
     """
     if not patterns:
         return {}
@@ -163,10 +163,11 @@ def fitted(patterns: dict[str, int], tolerance: float = 1e-9) -> dict[str, float
     counts = np.array([patterns[p] for p in seen], float)
     cast = np.array([["-gb".index(v) for v in p] for p in seen])
     chosen = np.eye(3)[cast]
-    start = np.array([[0.89, 0.1, 0.01], [0.65, 0.05, 0.3]])
-    rates = np.repeat(start[:, None, :], cast.shape[1], 1)
     share = np.array([0.8, 0.2])
+    start = np.array([[0.1, 0.88, 0.02], [0.1, 0.5, 0.4]])
+    rates = np.repeat(start[:, None, :], cast.shape[1], 1)
     good = np.zeros(len(seen))
+    prior = PRIOR * counts.sum() * share
     while True:
         chance = np.log(share)[:, None] + np.einsum("prv,crv->cp", chosen, np.log(rates))
         after = 1 / (1 + np.exp(np.clip(chance[1] - chance[0], -700, 700)))
@@ -174,10 +175,9 @@ def fitted(patterns: dict[str, int], tolerance: float = 1e-9) -> dict[str, float
             return dict(zip(seen, after.tolist()))
         good = after
         weight = np.stack([good, 1 - good]) * counts
-        share = (weight.sum(1) + [80, 20]) / (counts.sum() + 100)
-        rates = np.einsum("cp,prv->crv", weight, chosen) + 100 * start[:, None, :]
+        share = (weight.sum(1) + prior) / (counts.sum() + prior.sum())
+        rates = np.einsum("cp,prv->crv", weight, chosen) + (prior[:, None] * start)[:, None, :]
         rates /= rates.sum(2, keepdims=True)
-        rates[0, :, 2] = np.minimum(rates[0, :, 2], FALSE_ALARMS)
 
 
 def base_failed() -> Column:
