@@ -143,7 +143,8 @@ def test_quality_rules_drop_junk(spark):
 def test_good_votes_outweigh_a_bad_one(spark):
     plain = lambda n, seed: " ".join(f"{w} of" for w in prose(n, seed).split())
     good = [plain(60, k) for k in range(300)]
-    refrains = [f"{plain(20, 9000 + k)} {plain(60, 5000 + k)} {plain(20, 9000 + k)}" for k in range(5)]
+    middle = " ".join(f"{w} of" for w in WORDS[:60])
+    refrains = [f"{plain(10, 9000 + k)} {middle} {plain(10, 9000 + k)}" for k in range(5)]
     junk = ["### $$$ ".join(prose(60, k).split()) for k in range(20)]
     docs = table(spark, good + refrains + junk)
     votes = {r["doc_id"]: r["v"] for r in quality_rules.with_traits(docs).select("doc_id", quality_rules.votes().alias("v")).collect()}
