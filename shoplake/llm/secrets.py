@@ -92,24 +92,25 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 
 def find_secrets(
-    docs: DataFrame, repository_col: str = "doc_id", owner_col: str = "source", text_col: str = "text", most_owners: int = 2
+    docs: DataFrame, repository_col: str = "doc_id", owner_col: str = "source", text_col: str = "text", most_owners: int = 2, most_repositories: int = 10
 ) -> DataFrame:
     """The credentials in every row of ``docs``.
 
     Returns ``repository_col`` and ``secrets``, an array of ``start, kind, end, repositories,
     owners, live``: characters from start to before end, an index of KINDS, and how many
-    repositories and owners hold the value.  ``live`` is true for at most ``most_owners``.
+    repositories and owners hold the value.  ``live`` is true for at most ``most_owners`` and
+    ``most_repositories``.  Rows that share an id are one repository.
     Bare values are listed only if live; nothing but their rarity speaks for them.
 
     Null and empty texts have an empty array.  Null owners count as one owner.
     """
     docs = docs.select(F.col(repository_col).alias("repository"), F.col(owner_col).alias("owner"), F.col(text_col).alias("text"))
     scanned = staged(_scanned(docs), "candidates").withColumn("row", F.xxhash64("repository", "found"))
-    held = scanned.select("owner", F.explode(F.array_distinct("found.value")).alias("value"))
-    owners = held.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    spread = owners.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
+    held = scanned.select("repository", "owner", F.explode(F.array_distinct("found.value")).alias("value"))
+    holders = lambda of, name: held.select("value", of).distinct().groupBy("value").agg(F.count("*").alias(name))
+    spread = holders("repository", "repositories").join(holders("owner", "owners"), "value")
     each = scanned.select("row", "found").distinct().select("row", F.inline("found")).join(staged(spread, "spread"), "value")
-    each = each.withColumn("live", F.col("owners") <= most_owners).where((F.col("kind") < 3) | F.col("live"))
+    each = each.withColumn("live", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)).where((F.col("kind") < 3) | F.col("live"))
     fields = F.struct("start", "kind", "end", "repositories", "owners", "live")
     listed = each.groupBy("row").agg(F.sort_array(F.collect_list(fields)).alias("secrets"))
     empty = F.array().cast(listed.schema["secrets"].dataType)

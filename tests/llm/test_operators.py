@@ -246,3 +246,11 @@ def test_secrets_by_owner(spark):
     assert [(s["start"], s["end"], s["live"]) for s in found[0]] == [(4, 24, False)]
     assert [secrets.KINDS[s["kind"]] for s in found[5]] == ["assign", "bare"] and all(s["live"] for s in found[5])
     assert found[6] == []
+
+
+def test_secrets_count_repositories_once(spark):
+    # Made-up credentials, all held by one owner.
+    rows = [(k, "token=examplevalue", "o") for k in range(30)] + [(50, "token=workingvalue", "o")] * 30
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    seen = {(s["repositories"], s["owners"], s["live"]) for r in found.collect() for s in r["secrets"]}
+    assert found.count() == 60 and seen == {(30, 1, False), (1, 1, True)}
