@@ -56,10 +56,16 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
 def test_cleaning_combines_copies_before_shuffling(spark, data_root):
     plan = _plan(spark, data_root, "warehouse", "clean_events")
     lines = plan.splitlines()
-    # The exchange of the exact-copy step hashes every column, the marker flag
-    # included; directly below it copies are already combined on each task.
-    at = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "_marker" in line)
-    assert "HashAggregate" in lines[at + 1]
+    # Events move by group and time bucket; directly below that exchange copies
+    # are already combined on each task.
+    at = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "_bucket" in line)
+    assert "HashAggregate" in lines[at + 1] and "_marker" in lines[at + 1]
+
+
+@pytest.mark.parametrize("name", ["clean_events", "dedup_by_price", "dedup_across_sessions"])
+def test_cleaning_shuffles_the_events_once(spark, data_root, name):
+    lines = _plan(spark, data_root, "warehouse", name).splitlines()
+    assert sum("Exchange hashpartitioning(" in line and "_bucket" in line for line in lines) == 1
 
 
 def test_top_k_limits_before_the_shuffle(spark, data_root):
