@@ -120,9 +120,10 @@ def score_open_sessions(events: DataFrame, open_hours: float = 24.0) -> DataFram
     the final ``open_hours`` of the data; every session that ended before that
     window is a past session, labelled by whether it bought.  A logistic
     regression on standardised behaviour features is trained on the past
-    sessions and scores the open ones.
+    sessions and scores the open ones.  The features are computed once, however
+    often the training reads them.
     """
-    features = session_features(events)
+    features = materialize(session_features(events))
     # The end of the data, as a scalar subquery evaluated once.
     end = features.agg(F.max("last_time")).scalar()
     cutoff = end - F.make_dt_interval(secs=F.lit(float(open_hours * 3600)))

@@ -49,3 +49,9 @@ def test_open_sessions_get_a_probability(spark, data_root):
     scored = models.purchase_propensity(spark, os.path.join(data_root, "sf0.01"))
     rows = scored.collect()
     assert rows and all(0.0 <= r["purchase_probability"] <= 1.0 for r in rows)
+
+
+def test_propensity_computes_the_features_once(spark, data_root):
+    scored = models.purchase_propensity(spark, os.path.join(data_root, "sf0.01"))
+    # What scores the sessions reads stored features and never shuffles events again.
+    assert "Exchange hashpartitioning" not in scored._jdf.queryExecution().executedPlan().toString()
