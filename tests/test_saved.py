@@ -48,3 +48,15 @@ def test_syncing_writes_changed_partitions_only(spark, table):
     assert before["b"] == after["b"] and before["a"] != after["a"]
     saved.sync_partitions(spark.createDataFrame(second, schema), table, "name")
     assert files() == after
+
+
+def test_choosing_partitions_moves_no_rows(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the size of the list were unknown.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = saved.of_partitions(spark.range(9).selectExpr("id", "'a' AS name"), spark.sql("SELECT 'a' AS name"), "name")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in plan
