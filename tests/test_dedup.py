@@ -186,3 +186,14 @@ def test_null_groups_beyond_the_broadcast_limit(spark, monkeypatch):
     assert _rows(dedup.clean_events(df)) == small
     assert dedup.clean_events(df).count() == 7
     assert dedup.deduplicate_across_sessions(df).count() == 6
+
+
+def test_near_pairs_move_the_counted_events_once_more(spark, monkeypatch):
+    edge = dedup.DEFAULT_BUCKET_SECONDS
+    times = [edge - 0.5, edge, edge + 0.5, edge + 0.6]
+    df = events(spark, [(t, "view", 1, 1.0, 1, "A") for t in times])
+    found = sorted((r["event_time"] - at(0)).total_seconds() - edge for r in dedup.near_duplicate_pairs(df).collect())
+    assert found == [-0.5, -0.5, 0.0, 0.0, 0.5]
+    monkeypatch.setattr(dedup, "repeat_rows", lambda counted, _: counted)
+    plan = dedup.near_duplicate_pairs(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2
