@@ -116,3 +116,18 @@ def test_recommendations_match_brute_force(spark, monkeypatch, basket, heavy):
             scored[b].append((-score, a, common))
     want = [(p, k + 1, q, common, -score) for p, found in scored.items() for k, (score, q, common) in enumerate(sorted(found)[:10])]
     assert result(shoppers.recommendations(events(spark, rows))) == sorted(want)
+
+
+def test_visits_move_the_events_once(spark, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(shoppers, "materialize", stored)
+    # Two products at the same time, right after a pause within the hour.
+    rows = [(0, "view", 1, 1.0, 1, "A"), (2400, "view", 1, 1.0, 1, "A"), (2400, "purchase", 2, 1.0, 1, "A")]
+    found = shoppers.visits(events(spark, rows)).orderBy("visit_no").collect()
+    assert [(r["events"], r["purchases"]) for r in found] == [(1, 0), (2, 1)]
+    assert plans[0].count("Exchange hashpartitioning(") == 1
