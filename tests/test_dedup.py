@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
+from functools import reduce
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from shoplake.operators import dedup
 from tests.events import at, events
@@ -197,3 +200,21 @@ def test_near_pairs_move_the_counted_events_once_more(spark, monkeypatch):
     monkeypatch.setattr(dedup, "repeat_rows", lambda counted, _: counted)
     plan = dedup.near_duplicate_pairs(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(") == 2
+
+
+def _moves(df):
+    """The shuffles of event rows in a plan, those that Spark reuses left out."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return [line for line in lines if "Exchange hashpartitioning(" in line and "user_id" in line and "REPARTITION" not in line]
+
+
+def test_all_cleaning_rules_share_one_shuffle(spark):
+    df = events(spark, [e for e in G1 if e[0] is not None])
+    rules = [dedup.drop_exact_duplicates, dedup.clean_events, dedup.deduplicate_by_price, dedup.deduplicate_across_sessions]
+    moves = [_moves(rule(df)) for rule in rules]
+    assert all(len(m) == 1 for m in moves)
+    keys = [re.sub(r"#\d+L?", "", m[0].split("hashpartitioning(")[1].split(", ENSURE")[0]) for m in moves]
+    assert len(set(keys)) == 1
+    counted = reduce(DataFrame.unionByName, [rule(df).groupBy().count() for rule in rules])
+    assert [r[0] for r in counted.collect()] == [8, 5, 6, 4]
+    assert "ReusedExchange" in counted._jdf.queryExecution().executedPlan().toString()
