@@ -218,3 +218,13 @@ def test_all_cleaning_rules_share_one_shuffle(spark):
     counted = reduce(DataFrame.unionByName, [rule(df).groupBy().count() for rule in rules])
     assert [r[0] for r in counted.collect()] == [8, 5, 6, 4]
     assert "ReusedExchange" in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_gaps_move_the_events_of_small_groups_once(spark, monkeypatch):
+    df = events(spark, G1 + [(t, "cart", 5, 1.0, 5, "E") for t in (0, 0.5, 0.5, 4000, 9000)])
+    gaps = dedup.event_gaps(df)
+    assert len(_moves(gaps)) == 1
+    monkeypatch.setattr(dedup, "LARGE_PART", 3)
+    assert _rows(dedup.event_gaps(df)) == _rows(gaps)
+    monkeypatch.setattr(dedup, "LARGE_PART", 0)
+    assert _rows(dedup.event_gaps(df)) == _rows(gaps)
