@@ -149,11 +149,11 @@ def product_history(
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts after each warehouse stage: merged, distinct, cleaned, enriched.
 
-    The cleaned table is computed once and read by both of its counts; each
-    count is a one-row aggregate, so the union moves four numbers, not rows.
+    The events move once, for all stages; each count is a one-row aggregate, so the
+    union moves four numbers, not rows.
     """
     m = merged(spark, folder)
-    c = materialize(dedup.clean_events(m))
+    c = dedup.clean_events(m)
     stages = [
         ("merged", m),
         ("distinct", dedup.drop_exact_duplicates(m)),
