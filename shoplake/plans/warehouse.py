@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shoplake.operators import catalog as cat
 from shoplake.operators import conform, dedup, enrich
 from shoplake.schemas import EVENT_COLUMNS
-from shoplake.session import materialize
 from shoplake.sources import tables
 
 # ---------------------------------------------------------------------------
@@ -193,10 +192,10 @@ def named_counts(frames: list[tuple[str, DataFrame]]) -> DataFrame:
 def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse's own checks, one row each: counts, leftover duplicates, join.
 
-    The cleaned table feeds four checks, so it is computed once.
+    The cleaned events feed four checks, which all find them where the cleaning has moved them.
     """
     m = merged(spark, folder)
-    c = materialize(dedup.clean_events(m))
+    c = dedup.clean_in_buckets(m)
     w = enrich.enrich_events(c, catalogue(spark, folder))
 
     counts = [

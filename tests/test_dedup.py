@@ -9,6 +9,7 @@ from functools import reduce
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.operators import dedup
 from tests.events import at, events
@@ -228,3 +229,19 @@ def test_gaps_move_the_events_of_small_groups_once(spark, monkeypatch):
     assert _rows(dedup.event_gaps(df)) == _rows(gaps)
     monkeypatch.setattr(dedup, "LARGE_PART", 0)
     assert _rows(dedup.event_gaps(df)) == _rows(gaps)
+
+
+def test_audits_leave_cleaned_events_in_their_buckets(spark):
+    edge = dedup.DEFAULT_BUCKET_SECONDS
+    times = [0, 2, edge - 0.5, edge, edge + 0.5, edge + 0.6, edge + 5]
+    df = events(spark, [(t, "view", 1, 1.0, 1, "A") for t in times])
+    cleaned = dedup.clean_in_buckets(df)
+    assert _rows(cleaned.drop("_bucket")) == _rows(dedup.clean_events(df))
+    assert len(_moves(dedup.exact_duplicate_groups(cleaned))) == 1
+    assert dedup.near_duplicate_pairs(cleaned).count() == 0
+    # Events that were never cleaned are paired in their buckets and across the edges.
+    bucket = F.floor(F.unix_micros("event_time") / F.lit(edge * 1_000_000))
+    copies = df.unionByName(df.where(F.col("event_time") == F.lit(at(edge))))
+    placed = copies.withColumn("_bucket", bucket)
+    assert _rows(dedup.near_duplicate_pairs(placed)) == _rows(dedup.near_duplicate_pairs(copies)) != []
+    assert _rows(dedup.exact_duplicate_groups(placed)) == _rows(dedup.exact_duplicate_groups(copies)) != []
