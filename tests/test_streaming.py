@@ -6,6 +6,7 @@ import tempfile
 
 from shoplake.operators import dedup
 from shoplake.plans import analytics, reports
+from shoplake.plans import warehouse as wh
 from shoplake.schemas import EVENT_SCHEMA
 from shoplake.sources import saved
 from shoplake.streaming import jobs
@@ -86,3 +87,13 @@ def test_landing_stream_loads_each_file_once(spark):
     got = {r["source_table"]: (r["rows_loaded"], r["rows_invalid"], r["status"]) for r in out.collect()}
     assert got == {"a": (1, 0, "loaded"), "b": (0, 1, "rejected"), "c": (0, 0, "loaded")}
     assert [r["source_table"] for r in jobs.landed_rows(spark, table).collect()] == ["a"]
+
+
+def test_files_that_are_there_are_cleaned_in_one_batch(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in jobs.EVENT_TABLES:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    sizes = []
+    jobs.run_available(jobs.merged_stream(spark, folder), f"{folder}/checkpoint", lambda df, _: sizes.append(df.count()))
+    assert sizes == [wh.merged(spark, folder).count()]
+    assert _sorted(jobs.stream_clean_events(spark, folder)) == _sorted(wh.cleaned(spark, folder))
