@@ -17,13 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.linked import connected_groups, pairs_across
-from shoplake.llm.staging import lookup, read_corpus, staged
+from shoplake.llm.staging import lookup, read_corpus, scratch, staged
 
 #: Marks of a line.  Lines of up to 14 words are marked by all their runs.  Of longer pairs
 #: at the limit of 80 percent, at most 3 in a thousand share no mark, even if the edits are
 #: spread so evenly that they spare as few runs as they can.
 MARKS = 12
 
+#: Runs that a long line keeps for comparison, those with the smallest hashes.  Two lines at the
+#: limit of 80 percent have about 25 of them in common, and lines that only share phrases few.
+SAMPLE = 64
+COMMON = 8
+
+#: Lines of more words have no bits if they have a sample, since nearly all would be set.
+BIT_WORDS = 100
+
 #: Numbers that stand for words where lines are compared.
 CODES = 1 << 15
 
@@ -41,11 +49,12 @@ def _runs(words: str, length: int) -> str:
 
 
 def _sketches(lines: DataFrame, min_words: int, percent: int) -> DataFrame:
-    """``key, doc, line_no, size, even, odd, codes, marks`` of lines with at least ``min_words`` words.
+    """``key, doc, line_no, size, even, odd, sample, codes, marks`` of lines with at least ``min_words`` words.
 
     ``codes`` has one of CODES numbers for each word; two different words share one by chance only.
     ``even`` and ``odd`` have a bit set for every word.  An edit changes two bits at most, so
-    they rule out most lines that only share a phrase, and never a true link.
+    they rule out most lines that only share a phrase, and never a true link.  Long lines
+    have a ``sample`` of their runs for that.
     """
     run = max(1, min(3, percent // max(1, 100 - percent) - 1))
     size = F.expr("length(norm) - length(replace(norm, ' ', '')) + 1")
@@ -57,15 +66,20 @@ def _sketches(lines: DataFrame, min_words: int, percent: int) -> DataFrame:
     if run > 1:
         runs = f"CASE WHEN size(words) < {2 * run} THEN concat({runs}, {_runs('words', run - 1)}) ELSE {runs} END"
     bits = "aggregate(words, 0L, (bits, h) -> bits | shiftleft(shiftright({}, 6) & 1L, CAST(h & 63 AS INT)))"
+    words = words.withColumn("runs", F.expr(f"sort_array(array_distinct({runs}))"))
+    # Edits in a line that repeats itself make more new runs than it has, so such lines have no sample.
+    varied = (F.size("runs") >= SAMPLE) & (10 * F.size("runs") >= 9 * F.size("words"))
+    few = (F.size("words") <= BIT_WORDS) | ~varied
     return words.select(
         "key",
         "doc",
         "line_no",
         F.size("words").alias("size"),
-        F.expr(bits.format("~h")).alias("even"),
-        F.expr(bits.format("h")).alias("odd"),
+        F.when(few, F.expr(bits.format("~h"))).alias("even"),
+        F.when(few, F.expr(bits.format("h"))).alias("odd"),
+        F.when(varied, F.expr(f"transform(slice(runs, 1, {SAMPLE}), h -> CAST(h & {CODES - 1} AS SMALLINT))")).alias("sample"),
         F.expr(f"transform(words, h -> CAST(h & {CODES - 1} AS SMALLINT))").alias("codes"),
-        F.expr(f"slice(sort_array(array_distinct({runs})), 1, {MARKS})").alias("marks"),
+        F.slice("runs", 1, MARKS).alias("marks"),
     )
 
 
@@ -75,10 +89,16 @@ def _allowed(a: Column, b: Column, percent: int) -> Column:
 
 
 def _alike(percent: int) -> Column:
-    """Whether the sizes and words of two sketches allow a link."""
+    """Whether the sizes, words and runs of two sketches allow a link."""
     allowed = _allowed(F.col("size_a"), F.col("size_b"), percent)
     differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ("even", "odd"))
-    return (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (differing <= 2 * allowed)
+    common = F.size(F.array_intersect("sample_a", "sample_b"))
+    sampled = F.col("sample_a").isNotNull() & F.col("sample_b").isNotNull()
+    return (
+        (F.abs(F.col("size_a") - F.col("size_b")) <= allowed)
+        & F.coalesce(differing <= 2 * allowed, F.lit(True))
+        & (~sampled | (common >= COMMON))
+    )
 
 
 def _as_characters(codes: str) -> Column:
@@ -112,21 +132,22 @@ def _links(keys: DataFrame, lines: DataFrame, min_words: int, percent: int) -> D
 
     ``keys`` has ``key, n, head``: how often each line occurs, and where first.
     """
-    # A copied line is sketched once, where it stands first.
-    copied = staged(keys.where("n > 1"), "copied")
-    sketches = _sketches(lines, min_words, percent).join(lookup(copied), "key", "left")
-    sketches = sketches.where(F.col("head").isNull() | (F.col("head") == F.struct("doc", "line_no")))
-    sketches = staged(sketches.select("key", F.coalesce("n", F.lit(1)).alias("n"), "size", "even", "odd", "codes", "marks"), "sketches")
-    marked = staged(_marked(sketches), "marked")
-    # Only lines that share a mark go further.  Their words are read once, and kept apart from the marks.
-    shared = marked.select(F.col("id").alias("key")).distinct()
-    texts = sketches.join(shared, "key", "leftsemi").select(F.col("key").alias("id"), _as_characters("codes").alias("text"))
-    texts = staged(texts, "texts")
-    details = sketches.select(F.col("key").alias("id"), "size", "even", "odd")
+    with scratch(lines.sparkSession) as keep:
+        # A copied line is sketched once, where it stands first.
+        copied = staged(keys.where("n > 1"), "copied")
+        sketches = _sketches(lines, min_words, percent).join(lookup(copied), "key", "left")
+        sketches = sketches.where(F.col("head").isNull() | (F.col("head") == F.struct("doc", "line_no")))
+        sketches = staged(sketches.withColumn("n", F.coalesce("n", F.lit(1))).drop("doc", "line_no", "head"), "sketches")
+        marked = keep(_marked(sketches), "marked")
+        # Only lines that share a mark go further.  Their words are read once, and kept apart from the marks.
+        shared = marked.select(F.col("id").alias("key")).distinct()
+        shared = sketches.join(shared, "key", "leftsemi").withColumn("text", _as_characters("codes"))
+        shared = keep(shared.select(F.col("key").alias("id"), "size", "even", "odd", "sample", "text"), "shared")
+    texts, details = shared.select("id", "text"), shared.drop("text")
     side = lambda s: details.select(*(F.col(c).alias(f"{c}_{s}") for c in details.columns))
 
-    shared = marked.where("id <> origin").groupBy("id", "origin").agg(F.count("*").alias("marks"))
-    nearest = shared.groupBy(F.col("id").alias("id_a")).agg(F.max_by("origin", F.struct("marks", "origin")).alias("id_b"))
+    stars = marked.where("id <> origin").groupBy("id", "origin").agg(F.count("*").alias("marks"))
+    nearest = stars.groupBy(F.col("id").alias("id_a")).agg(F.max_by("origin", F.struct("marks", "origin")).alias("id_b"))
     near = nearest.join(side("a"), "id_a").join(side("b"), "id_b").where(_alike(percent))
     tried = staged(near.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "tried")
     links = staged(_verified(tried, texts, percent), "links")
@@ -152,18 +173,20 @@ def drop_repeated_lines(
     the lines they lose, and rows without an id keep all their lines.
     """
     slim = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
-    lines = _lines(slim)
-    places = staged(lines.select(F.xxhash64("norm").alias("key"), "doc", "line_no"), "places")
-    place = F.struct("doc", "line_no")
-    keys = staged(places.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("head")), "keys")
-    groups = staged(connected_groups(_links(keys, lines, min_words, percent)), "groups")
-    # The first place of each group of linked lines, and of each copied line without links.
-    linked = staged(keys.join(groups, F.col("key") == F.col("item")).select("key", "group", "head"), "linked")
-    first = linked.groupBy("group").agg(F.min("head").alias("head"))
-    heads = linked.drop("head").join(first, "group").select("key", "head")
-    heads = heads.unionByName(keys.where("n > 1").join(linked, "key", "leftanti").select("key", "head"))
-    repeats = places.join(staged(heads, "heads"), "key").where(place != F.col("head"))
-    lost = staged(repeats.groupBy("doc").agg(F.collect_set("line_no").alias("lost")), "lost")
+    with scratch(docs.sparkSession) as keep:
+        lines = _lines(slim)
+        places = staged(lines.select(F.xxhash64("norm").alias("key"), "doc", "line_no"), "places")
+        place = F.struct("doc", "line_no")
+        keys = staged(places.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("head")), "keys")
+        with scratch(docs.sparkSession) as keep_groups:
+            groups = keep_groups(connected_groups(_links(keys, lines, min_words, percent)), "groups")
+        # The first place of each group of linked lines, and of each copied line without links.
+        linked = staged(keys.join(groups, F.col("key") == F.col("item")).select("key", "group", "head"), "linked")
+        first = linked.groupBy("group").agg(F.min("head").alias("head"))
+        heads = linked.drop("head").join(first, "group").select("key", "head")
+        heads = heads.unionByName(keys.where("n > 1").join(linked, "key", "leftanti").select("key", "head"))
+        repeats = places.join(staged(heads, "heads"), "key").where(place != F.col("head"))
+        lost = keep(repeats.groupBy("doc").agg(F.collect_set("line_no").alias("lost")), "lost")
     lost = lost.select(F.col("doc").alias("__doc"), F.col("lost").alias("__lost"))
     kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("__lost", i))
     text = F.when(F.col("__lost").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))

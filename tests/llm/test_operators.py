@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe, line_dedup, linked, near_duplicates, neighbours, perplexity
-from shoplake.llm import quality_rules, secrets, source_mix, token_lengths, warc
+from shoplake.llm import quality_rules, secrets, source_mix, staging, token_lengths, warc
 
 # Made-up prose: words of random letters.
 _rng = np.random.default_rng(3)
@@ -105,6 +105,26 @@ def test_variants_of_a_common_line_leave_one(spark):
     assert found[0] == texts[0] and found[1:63] == [""] * 62 and found[63:] == apart
 
 
+def test_long_lines_are_compared_by_more_than_common_phrases(spark):
+    rng = np.random.default_rng(12)
+    # Made-up lines in which a few words are very common, as in real text.
+    lines = [rng.choice(WORDS, 300, p=(w := 1 / np.arange(1, 401)) / w.sum()).tolist() for _ in range(30)]
+    near = [[f"changed{i}" if i % 5 == 2 else w for i, w in enumerate(line)] for line in lines]
+    rows = [(k, 0, " ".join(words)) for k, words in enumerate(lines + near)]
+    sketches = line_dedup._sketches(spark.createDataFrame(rows, "doc long, line_no int, norm string"), 5, 80)
+    a, b = (sketches.select(*(F.col(c).alias(f"{c}_{side}") for c in ("doc", "size", "even", "odd", "sample"))) for side in "ab")
+    alike = a.join(b, F.col("doc_a") < F.col("doc_b")).where(line_dedup._alike(80)).select("doc_a", "doc_b").collect()
+    assert sorted(map(tuple, alike)) == [(k, k + 30) for k in range(30)]
+
+
+def test_line_dedup_leaves_no_tables_but_the_one_it_reads(spark):
+    folder = f"{staging.shared_folder(spark).removeprefix('file:')}/staged"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    docs = line_dedup.drop_repeated_lines(table(spark, [prose(60, 1), prose(60, 1), prose(60, 2)]))
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["lost"]
+    assert [r["text"] for r in docs.orderBy("doc_id").collect()] == [prose(60, 1), "", prose(60, 2)]
+
+
 def test_pairs_across_groups_match_brute_force(spark):
     rng = np.random.default_rng(5)
     group, value = rng.integers(0, 4, 40).tolist(), rng.integers(0, 9, 40).tolist()
