@@ -1,4 +1,4 @@
-"""Removal of repeated and nearly repeated lines across a corpus, with SQL functions only.
+"""Removal of repeated and nearly repeated lines across a corpus.
 
 Lines are compared in lower case and without blanks around them.  Equal ones are
 copies, whatever their length.  Different ones are linked if their edit similarity,
@@ -13,11 +13,17 @@ After that only lines that are still in different groups are compared with each
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.llm.linked import connected_groups, pairs_across
 from shoplake.llm.staging import lookup, read_corpus, scratch, staged
+from shoplake.llm.wordhash import Texts, chunks, mixed
 
 #: Marks of a line.  Lines of up to 14 words are marked by all their runs.  Of longer pairs
 #: at the limit of 80 percent, at most 3 in a thousand share no mark, even if the edits are
@@ -29,12 +35,16 @@ MARKS = 12
 SAMPLE = 64
 COMMON = 8
 
-#: Lines of more words have no bits if they have a sample, since nearly all would be set.
-BIT_WORDS = 100
+#: Bits that tell two lines apart.  Up to BIT_WORDS words they suffice, and there is no sample.
+BITS = 512
+BIT_WORDS = 200
 
-#: Numbers that stand for words where lines are compared.
+#: Characters that stand for words where lines are compared.
 CODES = 1 << 15
 
+#: Bits of a run's hash.  The number of its line among those handled at a time takes the others.
+RUN_BITS = 43
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc, line_no, norm`` of all lines that are not blank."""
@@ -42,45 +52,98 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.select("doc", "line_no", F.trim("line").alias("norm")).where(F.col("norm").rlike(r"\S"))
 
 
-def _runs(words: str, length: int) -> str:
-    """SQL for the hashes of all runs of ``length`` words, from an array of hashed words."""
-    following = "".join(f", {words}[i + {k}]" for k in range(1, length))
-    return f"transform(slice({words}, 1, greatest(size({words}) - {length - 1}, 0)), (h, i) -> xxhash64(h{following}, {length}))"
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of what single blanks separate in lines without blanks around them, and each line's first."""
+    blanks = np.flatnonzero(texts.data == 32)
+    starts = np.sort(np.concatenate([texts.offsets[:-1], blanks + 1]))
+    ends = np.sort(np.concatenate([texts.offsets[1:], blanks]))
+    return texts.hashes(starts, ends), np.searchsorted(starts, texts.offsets)
+
+
+def _runs(words: np.ndarray, first: np.ndarray, run: int) -> np.ndarray:
+    """The distinct runs of each line, sorted: the line's number above RUN_BITS bits of hash."""
+    sizes = np.diff(first)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    left = first[1:][line] - np.arange(len(words))
+    found = []
+    # One edit in the middle of a very short line leaves only shorter runs.
+    for length in {run, max(1, run - 1)}:
+        padded = np.concatenate([words, np.zeros(length, np.uint64)])
+        total = np.full(len(words), length, np.uint64)
+        for k in range(length):
+            total = mixed(total + padded[k : k + len(words)])
+        whole = (left >= length) & ((length == run) | (sizes[line] < 2 * run))
+        found.append(line[whole].astype(np.uint64) << np.uint64(RUN_BITS) | total[whole] >> np.uint64(64 - RUN_BITS))
+    runs = np.sort(np.concatenate(found))
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])] if len(runs) else runs
+
+
+def _bits(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """BITS bits for each line, eight bytes to a number.  Each word turns one over, and its repeats turn others."""
+    lines = len(first) - 1
+    line = np.repeat(np.arange(lines, dtype=np.uint64), np.diff(first))
+    held = np.sort(line << np.uint64(RUN_BITS) | words >> np.uint64(64 - RUN_BITS))
+    begins = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1]])) if len(held) else np.zeros(0, np.int64)
+    repeat = np.arange(len(held)) - np.repeat(begins, np.diff(np.append(begins, len(held))))
+    word = held & np.uint64((1 << RUN_BITS) - 1)
+    place = mixed(word + (repeat.astype(np.uint64) << np.uint64(RUN_BITS))) % np.uint64(BITS)
+    bits = np.zeros(lines * BITS // 64, np.uint64)
+    number = (held >> np.uint64(RUN_BITS)) * np.uint64(BITS // 64) + (place >> np.uint64(6))
+    np.bitwise_xor.at(bits, number.astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return bits.astype(np.int64).reshape(lines, BITS // 64)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    places = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), mask=None if missing is None else np.append(missing, False))
+    return pa.ListArray.from_arrays(places, pa.array(values))
+
+
+def _sketched(texts: Texts, run: int) -> list[pa.Array]:
+    """``size, even, odd, sample, codes, marks`` of some lines."""
+    words, first = _words(texts)
+    sizes, lines = np.diff(first), len(texts)
+    runs = _runs(words, first, run)
+    of = (runs >> np.uint64(RUN_BITS)).astype(np.int64)
+    many = np.bincount(of, minlength=lines)
+    rank = np.arange(len(runs)) - (np.cumsum(many) - many)[of]
+    # Edits in a line that repeats itself make more new runs than it has, so such lines have no sample.
+    varied = (sizes > BIT_WORDS) & (many >= SAMPLE) & (10 * many >= 9 * sizes)
+    hashes = (runs & np.uint64((1 << RUN_BITS) - 1)).astype(np.int64)
+    sample = (hashes[(rank < SAMPLE) & varied[of]] & (CODES - 1)).astype(np.int16)
+    bits, half = _bits(words, first), BITS // 128
+    codes = ((words >> np.uint64(32) & np.uint64(CODES - 1)) + np.uint64(0x1000)).astype(">u2")
+    return [
+        pa.array(sizes.astype(np.int32)),
+        _lists(bits[:, :half].ravel(), np.full(lines, half)),
+        _lists(bits[:, half:].ravel(), np.full(lines, half)),
+        _lists(sample, SAMPLE * varied, ~varied),
+        pa.Array.from_buffers(pa.binary(), lines, [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(codes.tobytes())]),
+        _lists(hashes[rank < MARKS], np.minimum(many, MARKS)),
+    ]
 
 
 def _sketches(lines: DataFrame, min_words: int, percent: int) -> DataFrame:
     """``key, doc, line_no, size, even, odd, sample, codes, marks`` of lines with at least ``min_words`` words.
 
-    ``codes`` has one of CODES numbers for each word; two different words share one by chance only.
-    ``even`` and ``odd`` have a bit set for every word.  An edit changes two bits at most, so
-    they rule out most lines that only share a phrase, and never a true link.  Long lines
-    have a ``sample`` of their runs for that.
+    ``codes`` has one of CODES characters for each word; two different words share one by chance only.
+    ``even`` and ``odd`` have BITS bits together, and each word turns one over.  An edit changes two
+    bits at most, so they rule out most lines that only share phrases, and never a true link.
+    In long lines nearly any bit may differ, so these also have a ``sample`` of their runs.
     """
     run = max(1, min(3, percent // max(1, 100 - percent) - 1))
     size = F.expr("length(norm) - length(replace(norm, ' ', '')) + 1")
-    words = lines.where(size >= min_words).select(
-        F.xxhash64("norm").alias("key"), "doc", "line_no", F.expr("transform(split(norm, ' '), w -> xxhash64(w))").alias("words")
-    )
-    # One edit in the middle of a very short line leaves only shorter runs.
-    runs = _runs("words", run)
-    if run > 1:
-        runs = f"CASE WHEN size(words) < {2 * run} THEN concat({runs}, {_runs('words', run - 1)}) ELSE {runs} END"
-    bits = "aggregate(words, 0L, (bits, h) -> bits | shiftleft(shiftright({}, 6) & 1L, CAST(h & 63 AS INT)))"
-    words = words.withColumn("runs", F.expr(f"sort_array(array_distinct({runs}))"))
-    # Edits in a line that repeats itself make more new runs than it has, so such lines have no sample.
-    varied = (F.size("runs") >= SAMPLE) & (10 * F.size("runs") >= 9 * F.size("words"))
-    few = (F.size("words") <= BIT_WORDS) | ~varied
-    return words.select(
-        "key",
-        "doc",
-        "line_no",
-        F.size("words").alias("size"),
-        F.when(few, F.expr(bits.format("~h"))).alias("even"),
-        F.when(few, F.expr(bits.format("h"))).alias("odd"),
-        F.when(varied, F.expr(f"transform(slice(runs, 1, {SAMPLE}), h -> CAST(h & {CODES - 1} AS SMALLINT))")).alias("sample"),
-        F.expr(f"transform(words, h -> CAST(h & {CODES - 1} AS SMALLINT))").alias("codes"),
-        F.slice("runs", 1, MARKS).alias("marks"),
-    )
+    long = lines.where(size >= min_words).select(F.xxhash64("norm").alias("key"), "doc", "line_no", "norm")
+    longs = T.ArrayType(T.LongType())
+    schema = T.StructType(long.schema.fields[:3]).add("size", T.IntegerType()).add("even", longs).add("odd", longs)
+    schema = schema.add("sample", T.ArrayType(T.ShortType())).add("codes", T.BinaryType()).add("marks", longs)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in chunks(batch.column(3)):
+                places = [batch.column(k).slice(texts.first_row, len(texts)) for k in range(3)]
+                yield pa.RecordBatch.from_arrays([*places, *_sketched(texts, run)], names=schema.names)
+
+    return long.mapInArrow(sketch, schema)
 
 
 def _allowed(a: Column, b: Column, percent: int) -> Column:
@@ -91,21 +154,16 @@ def _allowed(a: Column, b: Column, percent: int) -> Column:
 def _alike(percent: int) -> Column:
     """Whether the sizes, words and runs of two sketches allow a link."""
     allowed = _allowed(F.col("size_a"), F.col("size_b"), percent)
-    differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ("even", "odd"))
+    differing = sum(F.bit_count(F.col(f"{c}_a")[k].bitwiseXOR(F.col(f"{c}_b")[k])) for c in ("even", "odd") for k in range(BITS // 128))
     common = F.size(F.array_intersect("sample_a", "sample_b"))
     sampled = F.col("sample_a").isNotNull() & F.col("sample_b").isNotNull()
     return (
         (F.abs(F.col("size_a") - F.col("size_b")) <= allowed)
-        & F.coalesce(differing <= 2 * allowed, F.lit(True))
+        & (differing <= 2 * allowed)
         & (~sampled | (common >= COMMON))
     )
 
 
-def _as_characters(codes: str) -> Column:
-    """One character for each code, so that an edit distance of characters counts words."""
-    return F.decode(F.unhex(F.array_join(F.transform(codes, lambda c: F.hex(c.cast("int") + 0x1000)), "")), "UTF-16BE")
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those pairs that agree in ``percent`` of the longer line's words, by edit distance."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("x"))
@@ -141,7 +199,7 @@ def _links(keys: DataFrame, lines: DataFrame, min_words: int, percent: int) -> D
         marked = keep(_marked(sketches), "marked")
         # Only lines that share a mark go further.  Their words are read once, and kept apart from the marks.
         shared = marked.select(F.col("id").alias("key")).distinct()
-        shared = sketches.join(shared, "key", "leftsemi").withColumn("text", _as_characters("codes"))
+        shared = sketches.join(shared, "key", "leftsemi").withColumn("text", F.decode("codes", "UTF-16BE"))
         shared = keep(shared.select(F.col("key").alias("id"), "size", "even", "odd", "sample", "text"), "shared")
     texts, details = shared.select("id", "text"), shared.drop("text")
     side = lambda s: details.select(*(F.col(c).alias(f"{c}_{s}") for c in details.columns))

@@ -117,6 +117,18 @@ def test_long_lines_are_compared_by_more_than_common_phrases(spark):
     assert sorted(map(tuple, alike)) == [(k, k + 30) for k in range(30)]
 
 
+def test_lines_of_few_repeated_words_are_told_apart(spark):
+    rng = np.random.default_rng(13)
+    # Made-up noise: each line repeats eight words of its own.
+    lines = [rng.choice(WORDS[8 * k : 8 * k + 8], 190).tolist() for k in range(30)]
+    near = [[f"changed{i}" if i % 5 == 2 else w for i, w in enumerate(line)] for line in lines]
+    rows = [(k, 0, " ".join(words)) for k, words in enumerate(lines + near)]
+    sketches = line_dedup._sketches(spark.createDataFrame(rows, "doc long, line_no int, norm string"), 5, 80)
+    a, b = (sketches.select(*(F.col(c).alias(f"{c}_{side}") for c in ("doc", "size", "even", "odd", "sample"))) for side in "ab")
+    alike = a.join(b, F.col("doc_a") < F.col("doc_b")).where(line_dedup._alike(80) & (F.col("doc_a") < 30)).select("doc_a", "doc_b").collect()
+    assert sorted(map(tuple, alike)) == [(k, k + 30) for k in range(30)]
+
+
 def test_line_dedup_leaves_no_tables_but_the_one_it_reads(spark):
     folder = f"{staging.shared_folder(spark).removeprefix('file:')}/staged"
     before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
