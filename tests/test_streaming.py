@@ -97,3 +97,15 @@ def test_files_that_are_there_are_cleaned_in_one_batch(spark, data_root):
     jobs.run_available(jobs.merged_stream(spark, folder), f"{folder}/checkpoint", lambda df, _: sizes.append(df.count()))
     assert sizes == [wh.merged(spark, folder).count()]
     assert _sorted(jobs.stream_clean_events(spark, folder)) == _sorted(wh.cleaned(spark, folder))
+
+
+def test_sessions_are_written_once_however_many_files_there_are(spark, data_root, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in jobs.EVENT_TABLES:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    cleaned = wh.cleaned(spark, folder)
+    monkeypatch.setattr(wh, "cleaned", lambda *_: cleaned.repartition(80))
+    out = jobs.stream_session_upsert(spark, folder)
+    written = spark.table(jobs._place(spark, folder, "sessions", jobs.EVENT_TABLES)[0])
+    assert written.count() == out.count()
+    assert _sorted(out) == _sorted(analytics.session_summary_of(cleaned))
